@@ -45,21 +45,37 @@ def safe_div(a: Column, b: Column) -> Column:
     return F.try_divide(a.cast("double"), b.cast("double"))
 
 
-def count_below(x: Column, edges: Sequence[float]) -> Column:
-    """Number of sorted ``edges`` strictly below ``x``, as a balanced CASE tree.
-
-    Null x gives null. The expression has O(len(edges)) nodes and depth
-    O(log len(edges)), so it stays inside whole-stage codegen.
-    """
+def dlit(v: float) -> str:
+    """A double literal in Spark SQL text, exact to the last bit."""
+    v = float(v)
+    if v != v:
+        return "CAST('NaN' AS DOUBLE)"
+    if v in (float("inf"), float("-inf")):
+        return f"CAST('{'-' if v < 0 else ''}Infinity' AS DOUBLE)"
+    return f"({repr(v)}D)"
+
+
+def count_below_sql(x: str, edges: Sequence[float]) -> str:
+    """SQL text: number of sorted ``edges`` strictly below the expression ``x``,
+    as a balanced CASE tree (depth O(log n)); null x gives null."""
     edges = [float(e) for e in edges]
 
-    def build(lo: int, hi: int) -> Column:
+    def build(lo: int, hi: int) -> str:
         if lo == hi:
-            return F.lit(lo)
+            return str(lo)
         mid = (lo + hi) // 2
-        return F.when(x > F.lit(edges[mid]), build(mid + 1, hi)).otherwise(build(lo, mid))
+        return f"CASE WHEN {x} > {dlit(edges[mid])} THEN {build(mid + 1, hi)} ELSE {build(lo, mid)} END"
+
+    return f"CASE WHEN {x} IS NULL THEN CAST(NULL AS INT) ELSE CAST({build(0, len(edges))} AS INT) END"
 
-    return F.when(x.isNull(), F.lit(None).cast("int")).otherwise(build(0, len(edges)).cast("int"))
+
+def count_below(x: str, edges: Sequence[float]) -> Column:
+    """Number of sorted ``edges`` strictly below the SQL expression or column ``x``.
+
+    Built as SQL text and parsed once: large expressions cost one call into the
+    JVM instead of one per node, and the balanced tree stays inside whole-stage codegen.
+    """
+    return F.expr(count_below_sql(x, edges))
 
 
 def clip(c: Column, lo: float, hi: float) -> Column:

@@ -7,9 +7,11 @@ rows. Here each requested order statistic is found by selection:
 1. ``percentile_approx`` brackets every target rank (one job for all columns).
 2. One aggregation counts the rows below each bracket and inside it.
 3. Only the rows inside the brackets (a bounded band, by construction a tiny
-   share of the column) reach the driver, where the exact order statistics are
-   read off. A band that is too wide is narrowed again with ``percentile_approx``
-   on the band's rows alone.
+   share of the column) are ranked: value counts per band and a running count
+   over each band give every value's rank range, and a join with the wanted
+   ranks yields the order statistics; only those reach the driver. A band with
+   too many distinct values is narrowed again with ``percentile_approx`` on the
+   band's rows alone; a band of one repeated value needs no ranking.
 
 The result equals linear interpolation between order statistics at position
 p x (n - 1), as Spark's ``percentile`` and DuckDB's ``quantile_cont`` define it.
@@ -20,13 +22,15 @@ from __future__ import annotations
 import math
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradwise.functions.columns import count_below
+from gradwise.functions.columns import count_below_sql, dlit
 
 _ACCURACY = 10000
-_MAX_BAND = 250_000
+_MAX_BAND = 50_000
+# combines a column number and a band number into one filter key
+_KEY = 1 << 20
 
 
 def _merge(intervals: list[tuple[float, float]]) -> list[tuple[float, float]]:
@@ -58,6 +62,14 @@ def exact_percentiles(
         *[F.when(F.isnan(F.col(c).cast("double")), None).otherwise(F.col(c).cast("double")).alias(f"c{i}")
           for i, c in enumerate(cols)]
     )
+    clean = clean.persist()
+    try:
+        return _select(clean, cols, probs, accuracy, max_band)
+    finally:
+        clean.unpersist()
+
+
+def _select(clean, cols, probs, accuracy, max_band):
     margin = 4.0 / accuracy
     bracket_probs = {}
     aggs = []
@@ -81,7 +93,7 @@ def exact_percentiles(
             lo = int(math.floor(r))
             hi = min(lo + 1, n[i] - 1)
             targets[i].append((lo, hi, r - lo))
-            need[i].update((lo, hi))
+            need[i].update((lo, hi) if r > lo else (lo,))
 
     # initial brackets: approx values around each needed rank
     approx = {i: dict(zip(bracket_probs[i], first[f"a{i}"] or [])) for i in range(len(cols))}
@@ -97,88 +109,98 @@ def exact_percentiles(
         intervals[i] = _merge(iv)
 
     values: dict[int, dict[int, float]] = {i: {} for i in range(len(cols))}
-    long = clean.select(
-        F.explode(F.array(*[F.struct(F.lit(i).alias("ci"), F.col(f"c{i}").alias("x")) for i in range(len(cols))])).alias("s")
-    ).select("s.ci", "s.x").where(F.col("x").isNotNull())
+    spark = clean.sparkSession
 
-    for _ in range(8):
+    for _ in range(12):
         pending = {i: iv for i, iv in intervals.items() if iv}
         if not pending:
             break
-        # rows strictly below each interval start and inside each interval
-        starts = {i: [a for a, _ in iv] for i, iv in pending.items()}
-        parts = []
+        # Per column: k = number of interval starts at or below x; the row lies in
+        # interval k - 1 when it is not past that interval's end, else band = -1.
+        # k and band are computed as separate projected columns so that each stays a
+        # small method inside whole-stage codegen; the explode only gathers them.
+        ks, bands = [], []
         for i, iv in pending.items():
-            x = F.col(f"c{i}")
-            # number of interval starts at or below x
-            k_i = F.lit(len(starts[i])) - count_below(-x, sorted(-a for a in starts[i]))
-            inside = F.lit(-1)
-            for j, (a, b) in enumerate(iv):
-                inside = F.when((x >= a) & (x <= b), F.lit(j)).otherwise(inside)
-            parts.append(F.struct(F.lit(i).alias("ci"), x.alias("x"), k_i.alias("k"), inside.alias("band")))
+            starts = sorted(-a for a, _ in iv)
+            ends = ", ".join(dlit(e) for _, e in iv)
+            ks.append(F.expr(f"{len(iv)} - {count_below_sql(f'-c{i}', starts)}").alias(f"k{i}"))
+            bands.append(F.expr(
+                f"CASE WHEN k{i} > 0 AND c{i} <= element_at(array({ends}), greatest(k{i}, 1)) THEN k{i} - 1 ELSE -1 END"
+            ).alias(f"b{i}"))
+        structs = ", ".join(f"named_struct('ci', {i}, 'x', c{i}, 'k', k{i}, 'band', b{i})" for i in pending)
         tagged = (
-            clean.select(F.explode(F.array(*parts)).alias("s"))
+            clean.select("*", *ks)
+            .select("*", *bands)
+            .select(F.expr(f"explode(array({structs}))").alias("s"))
             .select("s.*")
             .where(F.col("x").isNotNull())
         )
-        hist = tagged.groupBy("ci", "k", "band").count().collect()
+        # a few rows per column: counts below each start, and size and distinct values inside each band
+        hist = tagged.groupBy("ci", "k", "band").agg(
+            F.count(F.lit(1)).alias("n"), F.approx_count_distinct("x").alias("nd")).collect()
         below: dict[tuple[int, int], int] = {}
-        inside_n: dict[tuple[int, int], int] = {}
+        inside: dict[tuple[int, int], tuple[int, int]] = {}
         for row in hist:
-            i, k, band, cnt = row["ci"], row["k"], row["band"], row["count"]
-            # rows with k starts at or below them are below start j for every j >= k
-            for j in range(k, len(starts[i])):
+            i, k, band, cnt = row["ci"], row["k"], row["band"], row["n"]
+            for j in range(k, len(pending[i])):
                 below[(i, j)] = below.get((i, j), 0) + cnt
             if band >= 0:
-                inside_n[(i, band)] = inside_n.get((i, band), 0) + cnt
-        ok_bands: list[tuple[int, int]] = []
-        retry: dict[int, list[tuple[float, float]]] = {}
+                inside[(i, band)] = (cnt, row["nd"])
+        want: list[tuple[int, int, int, int]] = []
+        retry: dict[int, list[tuple[float, float, int]]] = {}
         for i, iv in pending.items():
             for j, (a, b) in enumerate(iv):
                 lo_rank = below.get((i, j), 0)
-                cnt = inside_n.get((i, j), 0)
-                ranks = [r for r in need[i] if r not in values[i]]
-                covered = [r for r in ranks if lo_rank <= r < lo_rank + cnt]
+                cnt, nd = inside.get((i, j), (0, 0))
+                covered = [r for r in need[i] if r not in values[i] and lo_rank <= r < lo_rank + cnt]
                 if not covered:
                     continue
-                if cnt <= max_band:
-                    ok_bands.append((i, j))
+                if a == b:
+                    for r in covered:
+                        values[i][r] = a
+                elif nd <= max_band:
+                    want += [(i, j, r, r - lo_rank) for r in covered]
                 else:
-                    retry.setdefault(i, []).append((a, b))
-        if ok_bands:
-            keys = {(i, j) for i, j in ok_bands}
-            cond = F.lit(False)
-            for i, j in sorted(keys):
-                cond = cond | ((F.col("ci") == i) & (F.col("band") == j))
-            band_rows = tagged.where(cond).select("ci", "band", "x").collect()
-            grouped: dict[tuple[int, int], list[float]] = {}
-            for row in band_rows:
-                if (row["ci"], row["band"]) in keys:
-                    grouped.setdefault((row["ci"], row["band"]), []).append(row["x"])
-            for (i, j), xs in grouped.items():
-                xs.sort()
-                base = below.get((i, j), 0)
-                for r in need[i]:
-                    if base <= r < base + len(xs):
-                        values[i][r] = xs[r - base]
-        # ranks still missing: widen (approximation missed) or narrow (band too large)
+                    retry.setdefault(i, []).append((a, b, lo_rank))
+        if want:
+            # Order statistics inside the small bands, found where the rows are: value
+            # counts per band, a running count per band (one band holds at most max_band
+            # distinct values) and a join with the wanted in-band ranks.
+            keys = sorted({i * _KEY + j for i, j, _, _ in want})
+            vc = (
+                tagged.where(F.expr(f"ci * {_KEY} + band IN ({', '.join(map(str, keys))})"))
+                .groupBy("ci", "band", "x").count()
+            )
+            w = Window.partitionBy("ci", "band").orderBy("x")
+            ranked = vc.select("ci", "band", "x", (F.sum("count").over(w) - F.col("count")).alias("lo"),
+                               F.sum("count").over(w).alias("hi"))
+            wanted = spark.createDataFrame(want, "ci int, band int, r long, pos long")
+            hits = (
+                ranked.join(F.broadcast(wanted), ["ci", "band"])
+                .where((F.col("pos") >= F.col("lo")) & (F.col("pos") < F.col("hi")))
+                .select("ci", "r", "x").collect()
+            )
+            for row in hits:
+                values[row["ci"]][row["r"]] = row["x"]
+        # ranks still missing: narrow a band with too many values, or widen a missed bracket
         new_intervals: dict[int, list[tuple[float, float]]] = {}
         for i in pending:
             missing = [r for r in need[i] if r not in values[i]]
             if not missing:
                 continue
             if i in retry:
-                sub = long.where((F.col("ci") == i) & F.col("x").between(min(a for a, _ in retry[i]), max(b for _, b in retry[i])))
-                lo_base = min(below.get((i, j), 0) for j, (a, b) in enumerate(pending[i]) if (a, b) in retry[i])
+                lo_v = min(a for a, _, _ in retry[i])
+                hi_v = max(b for _, b, _ in retry[i])
+                lo_base = min(base for _, _, base in retry[i])
+                sub = clean.select(F.col(f"c{i}").alias("x")).where(F.col("x").between(lo_v, hi_v))
                 m = sub.count()
-                ps = sorted({min(1.0, max(0.0, (r - lo_base) / max(m - 1, 1) + s * margin)) for r in missing for s in (-1, 1)})
-                ap = sub.agg(F.percentile_approx("x", ps, accuracy)).collect()[0][0]
-                amap = dict(zip(ps, ap))
-                iv = []
-                for r in missing:
-                    q = (r - lo_base) / max(m - 1, 1)
-                    iv.append((float(amap[min(1.0, max(0.0, q - margin))]), float(amap[min(1.0, max(0.0, q + margin))])))
-                new_intervals[i] = _merge(iv)
+                qs = {r: (r - lo_base) / max(m - 1, 1) for r in missing}
+                ps = sorted({min(1.0, max(0.0, q + s * margin)) for q in qs.values() for s in (-1, 1)})
+                amap = dict(zip(ps, sub.agg(F.percentile_approx("x", ps, accuracy)).collect()[0][0]))
+                new_intervals[i] = _merge([
+                    (float(amap[min(1.0, max(0.0, q - margin))]), float(amap[min(1.0, max(0.0, q + margin))]))
+                    for q in qs.values()
+                ])
             else:
                 new_intervals[i] = [(-math.inf, math.inf)]
         intervals = new_intervals
@@ -187,8 +209,8 @@ def exact_percentiles(
     for i, c in enumerate(cols):
         res: list[float | None] = []
         for lo, hi, frac in targets[i]:
-            vlo, vhi = values[i][lo], values[i][hi]
-            res.append(vlo + frac * (vhi - vlo) if frac else vlo)
+            vlo = values[i][lo]
+            res.append(vlo + frac * (values[i][hi] - vlo) if frac else vlo)
         out[c] = res if n[i] else [None] * len(probs[c])
     return out
 

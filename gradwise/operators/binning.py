@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradwise.functions.columns import count_below
+from gradwise.functions.columns import count_below, count_below_sql, dlit
 from gradwise.functions.quantiles import exact_percentiles
 
 
@@ -32,10 +32,9 @@ def inner_edges(edges: Sequence[float]) -> list[float]:
     return list(edges[1:-1])
 
 
-def bin_of(c, edges: Sequence[float]):
-    """Right-closed bin number of a column for fitted edges."""
-    x = F.col(c).cast("double") if isinstance(c, str) else c
-    return count_below(x, inner_edges(edges))
+def bin_of(c: str, edges: Sequence[float]):
+    """Right-closed bin number of a column (or SQL expression) for fitted edges."""
+    return count_below(f"CAST({c} AS DOUBLE)", inner_edges(edges))
 
 
 def n_bins(edges: Sequence[float]) -> int:
@@ -122,11 +121,8 @@ def woe_maps(woe: DataFrame) -> dict[str, dict[int, float]]:
 
 def woe_value(c: str, edges: Sequence[float], woe: Mapping[int, float]):
     """WoE of a value's bin; a bin without training rows gives null."""
-    b = bin_of(c, edges)
-    expr = F.lit(None).cast("double")
-    for k, v in sorted(woe.items()):
-        expr = F.when(b == k, F.lit(v)).otherwise(expr)
-    return expr
+    arr = ", ".join(dlit(woe[k]) if k in woe else "CAST(NULL AS DOUBLE)" for k in range(n_bins(edges)))
+    return F.expr(f"element_at(array({arr}), {count_below_sql(f'CAST({c} AS DOUBLE)', inner_edges(edges))} + 1)")
 
 
 def woe_transform(df: DataFrame, edges: Mapping[str, Sequence[float]], woe: Mapping[str, Mapping[int, float]],
