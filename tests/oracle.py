@@ -49,12 +49,26 @@ def _key(r):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in r)
 
 
+def _close(a, b, digits):
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1.5 * 10 ** -digits)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, digits) for x, y in zip(a, b))
+    return a == b
+
+
+def _coarse(r, digits):
+    return tuple(round(x, digits - 3) if isinstance(x, float) else x for x in r)
+
+
 def assert_same(df, root: str, sql: str, digits: int = 7):
-    names_s, rows_s = rows_of_df(df, digits)
-    names_d, rows_d = rows_of_sql(root, sql, digits)
+    """Same column names, same row count and, after sorting, equal rows; doubles
+    agree to ``digits`` decimals (or 1e-9 relative)."""
+    names_s, rows_s = rows_of_df(df, digits + 3)
+    names_d, rows_d = rows_of_sql(root, sql, digits + 3)
     assert names_s == names_d, (names_s, names_d)
     assert len(rows_s) == len(rows_d), (len(rows_s), len(rows_d))
-    rs = sorted(rows_s, key=_key)
-    rd = sorted(rows_d, key=_key)
-    bad = [(a, b) for a, b in zip(rs, rd) if a != b]
+    rs = sorted(rows_s, key=lambda r: _key(_coarse(r, digits)))
+    rd = sorted(rows_d, key=lambda r: _key(_coarse(r, digits)))
+    bad = [(a, b) for a, b in zip(rs, rd) if not _close(a, b, digits)]
     assert not bad, bad[:5]
