@@ -8,3 +8,20 @@ marketing and trading jobs with batch and streaming scoring.
 """
 
 __version__ = "0.1.0"
+
+
+def _ship_by_value() -> None:
+    """Functions of this package that run inside Python workers (Arrow-batch
+    scoring, grouped tree building) are pickled with their code, so executors
+    need no separate install of the package."""
+    try:
+        import sys
+
+        from pyspark import cloudpickle
+
+        cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    except Exception:  # an older pickler without the option: executors import the package instead
+        pass
+
+
+_ship_by_value()

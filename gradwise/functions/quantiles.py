@@ -31,6 +31,8 @@ _ACCURACY = 10000
 _MAX_BAND = 50_000
 # combines a column number and a band number into one filter key
 _KEY = 1 << 20
+# above this many probabilities per column, ranks come from one sorted pass
+_MANY = 16
 
 
 def _merge(intervals: list[tuple[float, float]]) -> list[tuple[float, float]]:
@@ -58,6 +60,8 @@ def exact_percentiles(
     cols = list(probs)
     if not cols:
         return {}
+    if max(len(v) for v in probs.values()) > _MANY:
+        return percentiles_by_rank(df, probs)
     clean = df.select(
         *[F.when(F.isnan(F.col(c).cast("double")), None).otherwise(F.col(c).cast("double")).alias(f"c{i}")
           for i, c in enumerate(cols)]
@@ -218,3 +222,58 @@ def _select(clean, cols, probs, accuracy, max_band):
 def exact_median(df: DataFrame, cols: Sequence[str]) -> dict[str, float | None]:
     res = exact_percentiles(df, {c: [0.5] for c in cols})
     return {c: v[0] for c, v in res.items()}
+
+
+def percentiles_by_rank(df: DataFrame, probs: Mapping[str, Sequence[float]]) -> dict[str, list[float | None]]:
+    """Exact interpolated percentiles for many probabilities at once.
+
+    One aggregation gives the count of every distinct value per column, a
+    distributed running count in value order gives each distinct value's rank
+    range, and a join with the wanted ranks (a few hundred per column) picks
+    the order statistics. Cost does not depend on the number of probabilities.
+    """
+    from gradwise.functions.prefix import running_totals
+
+    cols = list(probs)
+    spark = df.sparkSession
+    long = df.select(F.explode(F.array(*[
+        F.struct(F.lit(i).alias("ci"), F.when(F.isnan(F.col(c).cast("double")), None)
+                 .otherwise(F.col(c).cast("double")).alias("x")) for i, c in enumerate(cols)])).alias("s")).select(
+        "s.*").where(F.col("x").isNotNull())
+    counts = long.groupBy("ci", "x").agg(F.count(F.lit(1)).alias("cnt")).persist()
+    try:
+        n = {int(r["ci"]): int(r["n"]) for r in counts.groupBy("ci").agg(F.sum("cnt").alias("n")).collect()}
+        targets: dict[int, list[tuple[int, int, float]]] = {}
+        want = set()
+        for i, c in enumerate(cols):
+            targets[i] = []
+            if not n.get(i):
+                continue
+            for p in probs[c]:
+                r = p * (n[i] - 1)
+                lo = int(math.floor(r))
+                hi = min(lo + 1, n[i] - 1)
+                targets[i].append((lo, hi, r - lo))
+                want.update({(i, lo), (i, hi)})
+        values: dict[tuple[int, int], float] = {}
+        if want:
+            ranked = running_totals(counts, [("x", True)], {"upto": F.col("cnt")}, group=["ci"])
+            ranked = ranked.select("ci", "x", (F.col("upto") - F.col("cnt")).alias("lo"), F.col("upto").alias("hi"))
+            wanted = spark.createDataFrame(sorted(want), "ci int, r long")
+            # at most two ranks per probability and column
+            hits = ranked.join(F.broadcast(wanted), "ci").where(
+                (F.col("r") >= F.col("lo")) & (F.col("r") < F.col("hi"))).select("ci", "r", "x").collect()
+            values = {(int(h["ci"]), int(h["r"])): float(h["x"]) for h in hits}
+    finally:
+        counts.unpersist(blocking=False)
+    out: dict[str, list[float | None]] = {}
+    for i, c in enumerate(cols):
+        if not n.get(i):
+            out[c] = [None] * len(probs[c])
+            continue
+        res = []
+        for lo, hi, frac in targets[i]:
+            vlo = values[(i, lo)]
+            res.append(vlo + frac * (values[(i, hi)] - vlo) if frac else vlo)
+        out[c] = res
+    return out

@@ -321,9 +321,8 @@ def _better(a: dict, b: dict) -> bool:
 def _histograms(frame, node_col: Column, g: Column, h: Column, feats: Sequence[int], open_nodes: Sequence[int],
                 extra_filter: Column | None = None):
     """Collected histogram: {node: {feature index: (bins, g, h, n)}}."""
-    df = frame.select(node_col.alias("node"), g.alias("g"), h.alias("h"), "__bins")
-    if extra_filter is not None:
-        df = frame.where(extra_filter).select(node_col.alias("node"), g.alias("g"), h.alias("h"), "__bins")
+    base = frame if extra_filter is None else frame.where(extra_filter)
+    df = base.select(node_col.alias("node"), g.alias("g"), h.alias("h"), "__bins")
     df = df.where(F.col("node").isin(list(open_nodes)))
     items = F.array(*[F.struct(F.lit(f).alias("f"), F.col("__bins")[f].alias("b")) for f in feats])
     agg = (
@@ -331,13 +330,28 @@ def _histograms(frame, node_col: Column, g: Column, h: Column, feats: Sequence[i
         .groupBy("node", F.col("s.f").alias("f"), F.col("s.b").alias("b"))
         .agg(F.sum("g").alias("g"), F.sum("h").alias("h"), F.count(F.lit(1)).alias("n"))
     )
-    # bounded by nodes x features x bins
-    pdf = agg.toPandas()
+    # bounded by nodes x features x bins; Arrow batches keep the transfer columnar
+    tbl = agg.toArrow() if hasattr(agg, "toArrow") else None
+    if tbl is not None:
+        if tbl.num_rows == 0:
+            return {}
+        arr = np.column_stack([tbl.column(c).to_numpy(zero_copy_only=False).astype(float)
+                               for c in ("node", "f", "b", "g", "h", "n")])
+    else:
+        got = agg.collect()
+        if not got:
+            return {}
+        arr = np.array([tuple(r) for r in got], dtype=float)
     out: dict[int, dict[int, tuple]] = {}
-    for (node, f), part in pdf.groupby(["node", "f"], sort=False):
-        out.setdefault(int(node), {})[int(f)] = (
-            part["b"].to_numpy(np.int64), part["g"].to_numpy(float), part["h"].to_numpy(float),
-            part["n"].to_numpy(np.int64))
+    order = np.lexsort((arr[:, 1], arr[:, 0]))
+    arr = arr[order]
+    keys = arr[:, 0] * 100000 + arr[:, 1]
+    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
+    ends = np.r_[starts[1:], len(arr)]
+    for a, b in zip(starts, ends):
+        part = arr[a:b]
+        out.setdefault(int(part[0, 0]), {})[int(part[0, 1])] = (
+            part[:, 2].astype(np.int64), part[:, 3], part[:, 4], part[:, 5].astype(np.int64))
     return out
 
 
@@ -420,21 +434,62 @@ def fit(df: DataFrame, features: Sequence[str], label: str, params: BoostParams,
         frame.close()
 
 
+def _nbins(name: str, cats: Mapping, edges: Mapping) -> int:
+    if name in cats:
+        return max(1, len(cats[name]))
+    return max(1, len(edges.get(name) or []) - 1)
+
+
+def _to_dense(hn: dict, feats, names, cats, edges) -> dict:
+    """{feature: (g, h, n)} arrays with slot 0 for missing and slot b + 1 for bin b."""
+    out = {}
+    for f in feats:
+        nb = _nbins(names[f], cats, edges) + 1
+        g, h, n = np.zeros(nb), np.zeros(nb), np.zeros(nb, dtype=np.int64)
+        if f in hn:
+            bins, gg, hh, nn = hn[f]
+            np.add.at(g, bins + 1, gg)
+            np.add.at(h, bins + 1, hh)
+            np.add.at(n, bins + 1, nn)
+        out[f] = (g, h, n)
+    return out
+
+
+def _to_sparse(dense: dict) -> dict:
+    out = {}
+    for f, (g, h, n) in dense.items():
+        idx = np.flatnonzero(n > 0)
+        if len(idx):
+            out[f] = (idx - 1, g[idx], h[idx], n[idx])
+    return out
+
+
 def _grow(frame: DataFrame, features, cats, edges, g: Column, h: Column, feats, sample, p: BoostParams,
           learn_missing: bool) -> dict[int, dict]:
+    """Grows one tree level by level. Below the root only the smaller child of
+    each split is aggregated; its sibling's histogram is the parent's minus it."""
     nodes: dict[int, dict] = {0: {"node_id": 0, "depth": 0, "bounds": (-math.inf, math.inf)}}
     frontier = [0]
     next_id = 1
-    for depth in range(p.max_depth + 1):
-        if depth == p.max_depth:
-            break
+    dense: dict[int, dict] = {}
+    pairs: list[tuple[int, int, int]] = []  # (parent, left, right)
+    for depth in range(p.max_depth):
+        if depth == 0:
+            wanted = [0]
+        else:
+            wanted = [l if nodes[l]["N"] <= nodes[r]["N"] else r for _, l, r in pairs]
         node_col = F.expr(route_sql(nodes, lambda n: str(n["node_id"])))
-        hist = _histograms(frame, node_col, g, h, feats, frontier, sample)
-        new_frontier = []
+        got = _histograms(frame, node_col, g, h, feats, wanted, sample)
+        level = {nid: _to_dense(got.get(nid, {}), feats, features, cats, edges) for nid in wanted}
+        for parent, l, r in pairs:
+            small, big = (l, r) if l in level else (r, l)
+            level[big] = {f: tuple(a - b for a, b in zip(dense[parent][f], level[small][f])) for f in feats}
+        dense = level
+        new_frontier, new_pairs = [], []
         for nid in frontier:
             node = nodes[nid]
-            hn = hist.get(nid)
-            if hn is None:
+            hn = _to_sparse(dense[nid])
+            if not hn:
                 node.setdefault("G", 0.0)
                 node.setdefault("H", 0.0)
                 node.setdefault("N", 0)
@@ -467,9 +522,10 @@ def _grow(frame: DataFrame, features, cats, edges, g: Column, h: Column, feats,
             nodes[right] = {"node_id": right, "depth": depth + 1, "bounds": rb, "G": best["GR"], "H": best["HR"],
                             "N": best["NR"]}
             new_frontier += [left, right]
+            new_pairs.append((nid, left, right))
         if not new_frontier:
             break
-        frontier = new_frontier
+        frontier, pairs = new_frontier, new_pairs
     for n in nodes.values():
         n["cover"] = float(n.get("H", 0.0))
         n["n"] = int(n.get("N", 0))
