@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -69,6 +70,29 @@ def count_below_sql(x: str, edges: Sequence[float]) -> str:
     return f"CASE WHEN {x} IS NULL THEN CAST(NULL AS INT) ELSE CAST({build(0, len(edges))} AS INT) END"
 
 
+def count_below_search(x: Column, edges: Sequence[float]) -> Column:
+    """Number of sorted ``edges`` strictly below ``x`` by binary search over a
+    literal array: ceil(log2(len + 1)) steps of a higher-order fold, so long
+    edge lists stay a small expression. Null x gives null."""
+    edges = [float(e) for e in edges]
+    m = len(edges)
+    if m == 0:
+        return F.when(x.isNotNull(), F.lit(0))
+    arr = F.array(*[F.lit(e) for e in edges])
+    steps = max(1, math.ceil(math.log2(m + 1)))
+
+    def step(acc, _):
+        lo, hi = acc["lo"], acc["hi"]
+        mid = F.floor((lo + hi) / 2).cast("int")
+        below = F.element_at(arr, mid + 1) < x
+        active = lo < hi
+        return F.struct(F.when(active & below, mid + 1).otherwise(lo).alias("lo"),
+                        F.when(active & ~below, mid).otherwise(hi).alias("hi"))
+
+    found = F.aggregate(F.sequence(F.lit(1), F.lit(steps)), F.struct(F.lit(0).alias("lo"), F.lit(m).alias("hi")), step)
+    return F.when(x.isNotNull(), found["lo"])
+
+
 def count_below(x: str, edges: Sequence[float]) -> Column:
     """Number of sorted ``edges`` strictly below the SQL expression or column ``x``.
 

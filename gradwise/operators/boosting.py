@@ -39,7 +39,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradwise.functions.columns import count_below_sql, dlit, sigmoid, unit_hash
+from gradwise.functions.columns import count_below_search, count_below_sql, dlit, sigmoid, unit_hash
 from gradwise.operators.binning import quantile_edges
 from gradwise.operators.trees import route_sql
 from gradwise.session import checkpoint_dir
@@ -67,7 +67,7 @@ class BoostParams:
     seed: int = 0
     penalty: float = 10.0  # under-prediction factor of the asymmetric objective
     monotone: dict = field(default_factory=dict)  # feature -> +1 or -1
-    checkpoint_every: int = 10
+    checkpoint_every: int = 5
 
     def replace(self, **kw) -> "BoostParams":
         d = asdict(self)
@@ -246,7 +246,10 @@ def bin_column(feature: str, edges: Mapping, cats: Mapping) -> Column:
         return F.coalesce(F.try_element_at(m, F.col(feature).cast("string")), F.lit(-1))
     e = edges.get(feature) or []
     inner = list(e[1:-1])
-    return F.coalesce(F.expr(count_below_sql(f"CAST({x} AS DOUBLE)", inner)), F.lit(-1))
+    if len(inner) <= 32:
+        return F.coalesce(F.expr(count_below_sql(f"CAST({x} AS DOUBLE)", inner)), F.lit(-1))
+    v = F.col(feature).cast("double")
+    return F.coalesce(count_below_search(F.when(~F.isnan(v), v), inner), F.lit(-1))
 
 
 # ---------------------------------------------------------------- split scan
@@ -319,17 +322,16 @@ def _better(a: dict, b: dict) -> bool:
 
 
 def _histograms(frame, node_col: Column, g: Column, h: Column, feats: Sequence[int], open_nodes: Sequence[int],
-                extra_filter: Column | None = None):
+                extra_filter: Column | None = None, n_features: int | None = None):
     """Collected histogram: {node: {feature index: (bins, g, h, n)}}."""
     base = frame if extra_filter is None else frame.where(extra_filter)
     df = base.select(node_col.alias("node"), g.alias("g"), h.alias("h"), "__bins")
     df = df.where(F.col("node").isin(list(open_nodes)))
-    items = F.array(*[F.struct(F.lit(f).alias("f"), F.col("__bins")[f].alias("b")) for f in feats])
-    agg = (
-        df.select("node", "g", "h", F.explode(items).alias("s"))
-        .groupBy("node", F.col("s.f").alias("f"), F.col("s.b").alias("b"))
-        .agg(F.sum("g").alias("g"), F.sum("h").alias("h"), F.count(F.lit(1)).alias("n"))
-    )
+    long = df.select("node", "g", "h", F.posexplode("__bins").alias("f", "b"))
+    if len(feats) < n_features:
+        long = long.where(F.col("f").isin(list(feats)))
+    agg = long.groupBy("node", "f", "b").agg(
+        F.sum("g").alias("g"), F.sum("h").alias("h"), F.count(F.lit(1)).alias("n"))
     # bounded by nodes x features x bins; Arrow batches keep the transfer columnar
     tbl = agg.toArrow() if hasattr(agg, "toArrow") else None
     if tbl is not None:
@@ -364,20 +366,35 @@ def _feature_sample(n: int, rate: float, seed: int, round_: int) -> list[int]:
 
 
 class _Frame:
-    """The cached training rows and their running margin, with lineage cut
-    through the cluster's checkpoint folder when one is configured."""
+    """The training rows and their running margin.
+
+    The binned rows are written once as a table under the session's shared
+    folder and read back, so every later query starts from a plain scan instead
+    of re-planning the binning expressions. Every ``every`` rounds the running
+    margin is written the same way, which cuts the lineage; in between, each
+    round adds one projection over a persisted frame.
+    """
 
     def __init__(self, df: DataFrame, every: int):
-        self.df = df.persist()
+        from gradwise.session import shared_dir
+
+        self.spark = df.sparkSession
+        self.base = shared_dir(self.spark, "boosting")
         self.every = max(1, every)
         self.steps = 0
+        self.df = self._write(df, 0).persist()
+
+    def _write(self, df: DataFrame, step: int) -> DataFrame:
+        path = f"{self.base}/state-{step}"
+        df.write.mode("error").parquet(path)
+        return self.spark.read.parquet(path)
 
     def update(self, margin: Column) -> None:
         old = self.df
         new = old.withColumn("__margin", margin)
         self.steps += 1
-        if self.steps % self.every == 0 and checkpoint_dir(new.sparkSession):
-            new = new.checkpoint(eager=True)
+        if self.steps % self.every == 0:
+            new = self._write(new, self.steps)
         self.df = new.persist()
         old.unpersist(blocking=False)
 
@@ -479,7 +496,7 @@ def _grow(frame: DataFrame, features, cats, edges, g: Column, h: Column, feats,
         else:
             wanted = [l if nodes[l]["N"] <= nodes[r]["N"] else r for _, l, r in pairs]
         node_col = F.expr(route_sql(nodes, lambda n: str(n["node_id"])))
-        got = _histograms(frame, node_col, g, h, feats, wanted, sample)
+        got = _histograms(frame, node_col, g, h, feats, wanted, sample, len(features))
         level = {nid: _to_dense(got.get(nid, {}), feats, features, cats, edges) for nid in wanted}
         for parent, l, r in pairs:
             small, big = (l, r) if l in level else (r, l)
