@@ -220,3 +220,60 @@ r AS (SELECT row_number() OVER (ORDER BY pulled_at, customer_id, cibil_score NUL
       FROM (SELECT DISTINCT * FROM credit_bureau))
 SELECT coalesce(l.position, r.position) AS position, left_customer_id, income, right_customer_id, cibil_score
 FROM l FULL JOIN r USING (position)"""
+
+
+def champion_challenger(spark: SparkSession, root: str) -> DataFrame:
+    """ROC-AUC of -cibil_score (champion) and debt_ratio (challenger) for default
+    on the same customers, with the challenger's lift in AUC points."""
+    from gradwise.operators import metrics
+
+    joined = credit_with_bureau(read_table(spark, root, "credit_internal"), read_table(spark, root, "credit_bureau"))
+    both = joined.where(F.col("cibil_score").isNotNull() & F.col("debt_ratio").isNotNull())
+    items = F.array(F.struct(F.lit("champion").alias("model"), (-F.col("cibil_score")).alias("score")),
+                    F.struct(F.lit("challenger").alias("model"), F.col("debt_ratio").cast("double").alias("score")))
+    long = both.select("default_flag", F.explode(items).alias("s")).select("default_flag", "s.*")
+    auc = metrics.roc_auc(long, "default_flag", "score", None, ["model"])
+    rows = long.groupBy("model").agg(F.count(F.lit(1)).alias("rows"))
+    champ = auc.where(F.col("model") == "champion").select(F.col("roc_auc").alias("__c"))
+    return (rows.join(auc, "model").join(F.broadcast(champ), how="left")
+            .select("model", "rows", "roc_auc", (F.lit(100.0) * (F.col("roc_auc") - F.col("__c"))).alias("lift_points")))
+
+
+def scorecard_logistic(spark: SparkSession, root: str) -> DataFrame:
+    """Class-weighted L2 (C = 1) logistic regression on the WoE values of the kept features."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    rows, _ = credit_rows(spark, root)
+    edges = binning.quantile_edges(rows, BINNED_FEATURES, 10)
+    table = binning.woe_table(rows, BINNED_FEATURES, "default_flag", edges=edges).persist()
+    kept = [r["feature"] for r in binning.information_value(table).where("kept").orderBy("rank").collect()]
+    woe = binning.woe_maps(table)
+    table.unpersist(blocking=False)
+    counts = {r["default_flag"]: r["count"] for r in rows.groupBy("default_flag").count().collect()}
+    n = sum(counts.values())
+    wcol = F.lit(0.0)
+    for c, k in counts.items():
+        wcol = F.when(F.col("default_flag") == c, F.lit(n / (2.0 * k))).otherwise(wcol)
+    data = rows.select(F.col("default_flag").cast("double").alias("label"), wcol.alias("w"),
+                       *[binning.woe_value(c, edges[c], woe[c]).alias(c) for c in kept])
+    data = VectorAssembler(inputCols=kept, outputCol="features").transform(data)
+    # sum(w) = n, so regParam 1/n turns the mean weighted loss into C = 1 on the summed loss
+    lr = LogisticRegression(weightCol="w", regParam=1.0 / n, elasticNetParam=0.0, standardization=False,
+                            fitIntercept=True, maxIter=200, tol=1e-10).fit(data)
+    terms = [(c, float(v)) for c, v in zip(kept, lr.coefficients.toArray())] + [("intercept", float(lr.intercept))]
+    # one row per kept feature and the intercept
+    return spark.createDataFrame(terms, "term string, coefficient double")
+
+
+CHAMPION_CHALLENGER_SQL = "WITH " + LATEST_BUREAU_SQL + """,
+j AS (SELECT i.default_flag AS y, -b.cibil_score AS champion, i.debt_ratio AS challenger
+      FROM credit_internal i JOIN latest_bureau b USING (customer_id)
+      WHERE b.cibil_score IS NOT NULL AND i.debt_ratio IS NOT NULL),
+long AS (SELECT 'champion' AS model, champion AS score, y FROM j UNION ALL SELECT 'challenger', challenger, y FROM j),
+g AS (SELECT model, score, count(*) FILTER (WHERE y = 1)::DOUBLE AS pos, count(*) FILTER (WHERE y <> 1)::DOUBLE AS neg
+      FROM long GROUP BY model, score),
+c AS (SELECT *, sum(pos) OVER (PARTITION BY model ORDER BY score DESC) - pos AS above FROM g),
+a AS (SELECT model, sum(pos + neg)::BIGINT AS rows, sum(neg * (above + pos / 2)) / (sum(pos) * sum(neg)) AS roc_auc
+      FROM c GROUP BY model)
+SELECT model, rows, roc_auc, 100 * (roc_auc - (SELECT roc_auc FROM a WHERE model = 'champion')) AS lift_points FROM a"""
