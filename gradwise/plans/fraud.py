@@ -279,3 +279,52 @@ def fraud_model_training(spark: SparkSession, root: str) -> DataFrame:
     pr = metrics.pr_auc(s, "fraud_bool", "probability", "__w", ["role"])
     return summary.join(auc, "role", "left").join(pr, "role", "left").select(
         "role", "rows", "positives", "exposure", "roc_auc", "pr_auc")
+
+
+def fitted_model_transform(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Assembler plus boosted classifier fitted as one pipeline on a seeded 80% of
+    current applications and applied to the other 20%."""
+    from pyspark.ml import Pipeline
+    from pyspark.ml.feature import VectorAssembler
+
+    from gradwise.operators.pipeline import BoostedClassifier
+    from gradwise.operators.splits import random_split
+
+    rows = fraud_rows(spark, root)
+    rows = rows.withColumn("role", random_split(rows, "application_id", 0.2, seed)).withColumn(
+        "label", F.col("fraud_bool").cast("double"))
+    assembler = VectorAssembler(inputCols=APPLICATION_NUMERIC, outputCol="features", handleInvalid="keep")
+    model = Pipeline(stages=[assembler, BoostedClassifier(rounds=10, maxDepth=4)]).fit(rows.where("role = 'train'"))
+    return model.transform(rows.where("role = 'test'")).select(
+        "application_id", "raw_prediction", "probability", "prediction")
+
+
+def score_payloads(spark: SparkSession, payloads: DataFrame, model: BoostedModel, forest_: Forest | None) -> DataFrame:
+    """Decision and anomaly flag per parsed request; features the request lacks or
+    that do not convert are missing values, unseen categories count as missing."""
+    from gradwise.sources.ingest import parse_payloads
+    from gradwise.sources.tables import normalize_categories
+
+    parsed, _ = parse_payloads(payloads)
+    parsed = normalize_categories(parsed)
+    for c, values in model.categories.items():
+        parsed = parsed.withColumn(c, F.when(F.col(c).isin(values), F.col(c)))
+    if forest_ is not None:
+        scored = parsed.join(forest_.score_frame(parsed, "request_id"), "request_id")
+    else:
+        scored = parsed.withColumn("anomaly_score", F.lit(0.5))
+    p = model.link(model.margin())
+    return scored.select(
+        "request_id", "transaction_id", p.alias("fraud_probability"),
+        F.when(p > BLOCK_THRESHOLD, "BLOCK").otherwise("APPROVE").alias("decision"),
+        (F.col("anomaly_score") > ANOMALY_THRESHOLD).alias("anomaly_flag"))
+
+
+def score_transactions_batch(spark: SparkSession, root: str) -> DataFrame:
+    """Scores the payload table with the saved fraud booster and forest (loaded once)."""
+    from gradwise.sources.tables import read_table
+
+    path = shared_dir(spark, "fraud_models")
+    save_models(spark, root, path)
+    model, forest_ = load_models(spark, path)
+    return score_payloads(spark, read_table(spark, root, "payloads"), model, forest_)
