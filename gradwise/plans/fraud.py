@@ -310,7 +310,7 @@ def score_payloads(spark: SparkSession, payloads: DataFrame, model: BoostedModel
     for c, values in model.categories.items():
         parsed = parsed.withColumn(c, F.when(F.col(c).isin(values), F.col(c)))
     if forest_ is not None:
-        scored = parsed.join(forest_.score_frame(parsed, "request_id"), "request_id")
+        scored = forest_.score_frame(parsed, "request_id", keep=True)
     else:
         scored = parsed.withColumn("anomaly_score", F.lit(0.5))
     p = model.link(model.margin())
@@ -320,6 +320,12 @@ def score_payloads(spark: SparkSession, payloads: DataFrame, model: BoostedModel
         (F.col("anomaly_score") > ANOMALY_THRESHOLD).alias("anomaly_flag"))
 
 
+def quarantined_payloads(payloads: DataFrame) -> DataFrame:
+    from gradwise.sources.ingest import parse_payloads
+
+    return parse_payloads(payloads)[1]
+
+
 def score_transactions_batch(spark: SparkSession, root: str) -> DataFrame:
     """Scores the payload table with the saved fraud booster and forest (loaded once)."""
     from gradwise.sources.tables import read_table
@@ -328,3 +334,20 @@ def score_transactions_batch(spark: SparkSession, root: str) -> DataFrame:
     save_models(spark, root, path)
     model, forest_ = load_models(spark, path)
     return score_payloads(spark, read_table(spark, root, "payloads"), model, forest_)
+
+
+def score_transactions_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Scores the payloads as a stream into an append-only decision sink.
+
+    The saved models are loaded once when the query starts. Decisions and
+    quarantined bodies go to Parquet sinks whose checkpoints record every
+    committed batch, so a stopped query resumes where it left off and never
+    writes a batch twice. No watermark is set: late requests are scored like
+    any other. The result is the decision sink as written.
+    """
+    from gradwise.streaming.scoring import run_scoring_stream
+
+    models = shared_dir(spark, "fraud_models")
+    save_models(spark, root, models)
+    out = shared_dir(spark, "decision_stream")
+    return run_scoring_stream(spark, f"{root.rstrip('/')}/payloads.parquet", models, out)
