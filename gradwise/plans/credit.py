@@ -277,3 +277,70 @@ c AS (SELECT *, sum(pos) OVER (PARTITION BY model ORDER BY score DESC) - pos AS
 a AS (SELECT model, sum(pos + neg)::BIGINT AS rows, sum(neg * (above + pos / 2)) / (sum(pos) * sum(neg)) AS roc_auc
       FROM c GROUP BY model)
 SELECT model, rows, roc_auc, 100 * (roc_auc - (SELECT roc_auc FROM a WHERE model = 'champion')) AS lift_points FROM a"""
+
+
+def credit_scorecard_training(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Weight-of-evidence scorecard against a monotone boosted challenger on the
+    same stratified test customers; preparation is fitted on training rows only
+    and both models are saved to shared storage."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    from gradwise.operators import boosting, metrics
+    from gradwise.operators.boosting import BoostParams
+    from gradwise.session import shared_dir
+
+    internal = read_table(spark, root, "credit_internal")
+    joined = credit_with_bureau(internal, read_table(spark, root, "credit_bureau"), how="inner")
+    roles = dict(prepare.infer_roles(joined.columns))
+    numeric = {n for n, _, _ in prepare.select_by_type(joined, "numeric")}
+    features = [c for c in joined.columns if roles.get(c) == "feature" and c in numeric]
+    rows = joined.select("customer_id", "default_flag", *[F.col(c).cast("double").alias(c) for c in features])
+    split = splits.stratified_split(rows, "customer_id", "default_flag", 0.2, seed).persist()
+    train, test = split.where("role = 'train'"), split.where("role = 'test'")
+    try:
+        train, medians = prepare.impute_median(train, features)
+        test, _ = prepare.impute_median(test, features, medians)
+        train, caps = prepare.winsorize(train, features, 0.01, 0.99)
+        test, _ = prepare.winsorize(test, features, bounds=caps)
+        edges = binning.quantile_edges(train, features, 10)
+        table = binning.woe_table(train, features, "default_flag", edges=edges).persist()
+        kept = [r["feature"] for r in binning.information_value(table).where("kept").orderBy("rank").collect()]
+        woe = binning.woe_maps(table)
+        table.unpersist(blocking=False)
+        counts = {r["default_flag"]: r["count"] for r in train.groupBy("default_flag").count().collect()}
+        n = sum(counts.values())
+        weight = F.lit(0.0)
+        for c, k in counts.items():
+            weight = F.when(F.col("default_flag") == c, F.lit(n / (2.0 * k))).otherwise(weight)
+
+        def woe_frame(df):
+            return VectorAssembler(inputCols=kept, outputCol="features", handleInvalid="keep").transform(
+                df.select("customer_id", F.col("default_flag").cast("double").alias("label"), weight.alias("w"),
+                          *[F.coalesce(binning.woe_value(c, edges[c], woe[c]), F.lit(0.0)).alias(c) for c in kept]))
+
+        scorecard = LogisticRegression(weightCol="w", regParam=1.0 / n, standardization=False,
+                                       maxIter=200).fit(woe_frame(train))
+        from pyspark.ml.functions import vector_to_array
+
+        card = scorecard.transform(woe_frame(test)).select(
+            "customer_id", vector_to_array("probability")[1].alias("score"))
+        mono = boosting.monotone_by_name(features)
+        challenger = boosting.fit(train, features, "default_flag",
+                                  BoostParams(objective="logistic", rounds=50, max_depth=3, eta=0.1, monotone=mono))
+        chal = test.select("customer_id", challenger.margin().alias("score"))
+        out = shared_dir(spark, "credit_models")
+        scorecard.write().save(f"{out}/scorecard")
+        challenger.save(spark, f"{out}/challenger")
+        labels = test.select("customer_id", "default_flag")
+        long = (card.withColumn("model", F.lit("scorecard"))
+                .unionByName(chal.withColumn("model", F.lit("challenger"))).join(labels, "customer_id"))
+        auc = metrics.roc_auc(long, "default_flag", "score", None, ["model"]).persist()
+        sizes = long.groupBy("model").agg(F.count(F.lit(1)).alias("test_rows"),
+                                          F.count_if(F.col("default_flag") == 1).alias("test_positives"))
+        base = auc.where("model = 'scorecard'").collect()[0]["roc_auc"]
+        return sizes.join(auc, "model").select(
+            "model", "test_rows", "test_positives", "roc_auc",
+            (F.lit(100.0) * (F.col("roc_auc") - F.lit(base))).alias("lift_points"))
+    finally:
+        split.unpersist(blocking=False)
