@@ -105,3 +105,11 @@ def count_below(x: str, edges: Sequence[float]) -> Column:
 def clip(c: Column, lo: float, hi: float) -> Column:
     """Null-preserving clip to [lo, hi]."""
     return F.when(c.isNull(), c).when(c < lo, F.lit(lo)).when(c > hi, F.lit(hi)).otherwise(c)
+
+
+def with_single_row(df, one_row):
+    """Attaches the columns of a one-row frame (an aggregate without grouping) to
+    every row: an equi-join on a constant key with the single row broadcast."""
+    from pyspark.sql import functions as F
+
+    return df.withColumn("__one", F.lit(1)).join(F.broadcast(one_row.withColumn("__one", F.lit(1))), "__one").drop("__one")

@@ -13,7 +13,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradwise.functions.columns import safe_div
+from gradwise.functions.columns import safe_div, with_single_row
 from gradwise.functions.prefix import running_totals
 
 
@@ -92,7 +92,7 @@ def profit_by_threshold(df: DataFrame, label: str, score: str, grid: Sequence[fl
     ]
     long = row.select(F.explode(F.array(*items)).alias("s")).select("s.*")
     best = long.agg(F.min_by("t", F.struct(-F.col("profit"), F.col("t"))).alias("best_t"))
-    return long.crossJoin(best).select("t", "profit", (F.col("t") == F.col("best_t")).alias("best"))
+    return with_single_row(long, best).select("t", "profit", (F.col("t") == F.col("best_t")).alias("best"))
 
 
 def _score_counts(df: DataFrame, label: str, score: str, weight, group: Sequence[str]) -> DataFrame:
@@ -110,7 +110,7 @@ def _curve(df: DataFrame, label: str, score: str, weight, group: Sequence[str])
     counts = _score_counts(df, label, score, weight, group)
     cum = running_totals(counts, [("score", False)], {"cum_pos": F.col("pos"), "cum_neg": F.col("neg")}, group=group)
     totals = counts.groupBy(*group).agg(F.sum("pos").alias("P"), F.sum("neg").alias("N"))
-    return cum.join(totals, list(group), "inner") if group else cum.crossJoin(totals)
+    return cum.join(totals, list(group), "inner") if group else with_single_row(cum, totals)
 
 
 def roc_curve(df: DataFrame, label: str, score: str, weight=None, group: Sequence[str] = ()) -> DataFrame:
@@ -154,7 +154,7 @@ def cumulative_gains(df: DataFrame, label: str, score: str, key: str) -> DataFra
     """Rank by score descending (ties by key), population % and gain % per row."""
     ranked = running_totals(df, [(score, False), (key, True)], {"rank": F.lit(1), "__cum_pos": F.col(label)})
     totals = df.agg(F.count(F.lit(1)).alias("__n"), F.sum(label).alias("__p"))
-    return ranked.crossJoin(totals).select(
+    return with_single_row(ranked, totals).select(
         "*",
         (100.0 * F.col("rank") / F.col("__n")).alias("population_pct"),
         safe_div(100.0 * F.col("__cum_pos"), F.col("__p")).alias("gain_pct"),

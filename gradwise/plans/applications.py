@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gradwise.functions.columns import norm_lower, safe_div
+from gradwise.functions.columns import norm_lower, safe_div, with_single_row
 from gradwise.operators import binning, metrics, prepare, splits
 from gradwise.plans.common import CURRENT_APPLICATIONS_SQL, applications
 from gradwise.sources.tables import APPLICATION_CATEGORIES, APPLICATION_NUMERIC, read_table
@@ -85,7 +85,7 @@ def pr_auc(spark: SparkSession, root: str) -> DataFrame:
     s = _scores(spark, root)
     plain = metrics.pr_auc(s, "fraud_bool", "score")
     weighted = metrics.pr_auc(s, "fraud_bool", "score", "w").withColumnRenamed("pr_auc", "weighted_pr_auc")
-    return plain.crossJoin(weighted)
+    return with_single_row(plain, weighted)
 
 
 def sample_fraction(spark: SparkSession, root: str, frac: float = 0.25, seed: int = 42) -> DataFrame:

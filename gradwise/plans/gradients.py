@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gradwise.functions.columns import dlit
+from gradwise.functions.columns import dlit, with_single_row
 from gradwise.operators import binning
 from gradwise.plans.common import CREDIT_ROWS_SQL, CURRENT_APPLICATIONS_SQL, applications, credit_rows
 from gradwise.sources.tables import APPLICATION_CATEGORIES, normalize_categories, read_table
@@ -125,7 +125,7 @@ def _best_per_feature(cand: DataFrame) -> DataFrame:
 def _split_table(spark: SparkSession, root: str) -> DataFrame:
     best = _best_per_feature(split_candidates(_credit_histogram(spark, root), missing_left=False))
     top = best.agg(F.max_by("fidx", F.struct(F.col("gain"), -F.col("fidx"))).alias("top"))
-    return best.crossJoin(top).withColumn("chosen", F.col("fidx") == F.col("top"))
+    return with_single_row(best, top).withColumn("chosen", F.col("fidx") == F.col("top"))
 
 
 def split_gain(spark: SparkSession, root: str) -> DataFrame:
