@@ -120,3 +120,77 @@ SELECT t, profit, t = (SELECT t FROM p ORDER BY profit DESC, t LIMIT 1) AS best
 
 MAP_RESPONSE_LABEL_SQL = """
 SELECT DISTINCT contact_id, CASE lower(trim(y)) WHEN 'yes' THEN 1 WHEN 'no' THEN 0 END::INTEGER AS label FROM contacts"""
+
+
+# Category columns of the contact list (compared trimmed and lower-cased) and its numeric features;
+# duration is known only after the call, so it is never a feature.
+CONTACT_CATEGORIES = ["job", "marital", "education", "credit_default", "housing", "loan", "contact", "month",
+                      "poutcome"]
+CONTACT_NUMERIC = ["age", "balance", "day", "campaign", "pdays", "previous", "prior_score"]
+_MODELS: dict = {}
+
+
+def labelled_contacts(spark: SparkSession, root: str) -> DataFrame:
+    """Contacts once, categories trimmed and lower-cased, label 1/0 (other labels dropped)."""
+    c = distinct_contacts(read_table(spark, root, "contacts"))
+    c = c.select("contact_id", norm_lower("dataset").alias("dataset"), response_label().alias("label"),
+                 *[norm_lower(x).alias(x) for x in CONTACT_CATEGORIES],
+                 *[F.col(x).cast("double").alias(x) for x in CONTACT_NUMERIC])
+    return c.where(F.col("label").isNotNull())
+
+
+def response_model(spark: SparkSession, root: str, seed: int = 42, factors=(1.0, 3.0, 10.0)):
+    """Class-weighted response booster with the positive weight tuned by validation
+    profit, and the profit-maximising threshold on the validation part of training.
+    Returns (model, threshold, factor)."""
+    from gradwise.operators import boosting
+    from gradwise.operators.boosting import BoostParams
+
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), seed)
+    if key in _MODELS:
+        return _MODELS[key]
+    rows = labelled_contacts(spark, root).where(F.col("dataset") == "train")
+    rows = rows.withColumn("part", splits.random_split(rows, "contact_id", 0.2, seed)).persist()
+    fit_rows, valid = rows.where("part = 'train'"), rows.where("part = 'test'")
+    features = [*CONTACT_CATEGORIES, *CONTACT_NUMERIC]
+    bins = boosting.fit_bins(fit_rows, CONTACT_NUMERIC, CONTACT_CATEGORIES, 256)
+    params = BoostParams(objective="logistic", rounds=30, max_depth=3, eta=0.1)
+    best = None
+    for factor in factors:
+        w = F.when(F.col("label") == 1, F.lit(float(factor))).otherwise(F.lit(1.0))
+        model = boosting.fit(fit_rows, features, "label", params, categorical=CONTACT_CATEGORIES, weight=w,
+                             bins=bins)
+        scored = valid.select("label", model.link(model.margin()).alias("p"))
+        table = metrics.profit_by_threshold(scored, "label", "p", metrics.even_grid()).where("best").collect()
+        t, profit = table[0]["t"], table[0]["profit"]
+        if best is None or profit > best[3]:
+            best = (model, t, factor, profit)
+    rows.unpersist(blocking=False)
+    _MODELS[key] = best[:3]
+    return _MODELS[key]
+
+
+def marketing_call_list(spark: SparkSession, root: str) -> DataFrame:
+    """Test contacts with the response probability and whether to call them."""
+    model, t, _ = response_model(spark, root)
+    test = labelled_contacts(spark, root).where(F.col("dataset") == "test")
+    p = model.link(model.margin())
+    return test.select("contact_id", p.alias("probability"), (p > F.lit(t)).alias("call"))
+
+
+def segment_drivers(spark: SparkSession, root: str) -> DataFrame:
+    """Mean attribution of the response model per category value or numeric decile
+    over the test contacts."""
+    from gradwise.operators import binning, explain
+
+    model, _, _ = response_model(spark, root)
+    test = labelled_contacts(spark, root).where(F.col("dataset") == "test").select("contact_id", *model.features)
+    edges = binning.quantile_edges(test, CONTACT_NUMERIC, 10)
+    phi = test.mapInPandas(explain.attribution_batches(explain.model_payload(model), "contact_id"),
+                           "contact_id bigint, feature string, value string, phi double")
+    segment = F.lit(None).cast("string")
+    for c in CONTACT_NUMERIC:
+        segment = F.when(F.col("feature") == c, binning.bin_of("value", edges[c]).cast("string")).otherwise(segment)
+    segment = F.when(F.col("feature").isin(CONTACT_CATEGORIES), F.col("value")).otherwise(segment)
+    return phi.withColumn("segment", F.coalesce(segment, F.lit("missing"))).groupBy("feature", "segment").agg(
+        F.count(F.lit(1)).alias("rows"), F.avg("phi").alias("mean_phi"))
