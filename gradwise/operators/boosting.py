@@ -387,19 +387,36 @@ class _Frame:
     def _write(self, df: DataFrame, step: int) -> DataFrame:
         path = f"{self.base}/state-{step}"
         df.write.mode("error").parquet(path)
+        self.written = getattr(self, "written", []) + [path]
         return self.spark.read.parquet(path)
 
+    def _remove(self, paths) -> None:
+        """Deletes snapshot folders this fit wrote itself."""
+        jvm = self.spark.sparkContext._jvm
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for p in paths:
+            path = jvm.org.apache.hadoop.fs.Path(p)
+            path.getFileSystem(conf).delete(path, True)
+
     def update(self, margin: Column) -> None:
         old = self.df
         new = old.withColumn("__margin", margin)
         self.steps += 1
         if self.steps % self.every == 0:
-            new = self._write(new, self.steps)
+            new = self._write(new, self.steps).persist()
+            new.count()
+            # the frame now starts from the newest snapshot; older ones are no longer read
+            stale, self.written = self.written[:-1], self.written[-1:]
+            old.unpersist(blocking=True)
+            self._remove(stale)
+            self.df = new
+            return
         self.df = new.persist()
         old.unpersist(blocking=False)
 
     def close(self) -> None:
-        self.df.unpersist(blocking=False)
+        self.df.unpersist(blocking=True)
+        self._remove(getattr(self, "written", []))
 
 
 def fit(df: DataFrame, features: Sequence[str], label: str, params: BoostParams, *,
