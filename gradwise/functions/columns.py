@@ -109,7 +109,9 @@ def clip(c: Column, lo: float, hi: float) -> Column:
 
 def with_single_row(df, one_row):
     """Attaches the columns of a one-row frame (an aggregate without grouping) to
-    every row: an equi-join on a constant key with the single row broadcast."""
+    every row. The single row is broadcast; Spark plans it as a broadcast
+    nested-loop join whose build side is that one row, so the cost is one pass
+    over ``df`` and no pairs are formed."""
     from pyspark.sql import functions as F
 
     return df.withColumn("__one", F.lit(1)).join(F.broadcast(one_row.withColumn("__one", F.lit(1))), "__one").drop("__one")
