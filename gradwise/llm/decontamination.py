@@ -52,7 +52,7 @@ def _positions(keys: np.ndarray, words: np.ndarray, rows: np.ndarray) -> tuple[n
 def _frequencies(keys) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(keys.value), np.int64)
-        for batch in batches:
+        for batch in H.slices(batches):
             total += np.bincount(_positions(keys.value, *_terms(batch.column("text")))[0], minlength=len(total))
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["seed", "n"])
@@ -120,7 +120,7 @@ def _matches(column: pa.Array, index: tuple, least: float) -> list[np.ndarray]:
 
 def _leaks(index, least: float) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in H.slices(batches):
             row, *columns = _matches(batch.column("text"), index.value, least)
             doc = batch.column("doc_id").take(pa.array(row))
             kinds = [pa.int64(), pa.float64(), pa.int64(), pa.int64()]
@@ -131,7 +131,7 @@ def _leaks(index, least: float) -> Callable:
 
 def _without(index, least: float) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in H.slices(batches):
             clean = np.ones(len(batch), bool)
             clean[_matches(batch.column("text"), index.value, least)[0]] = False
             yield batch.filter(pa.array(clean))

@@ -7,10 +7,13 @@ in chunks of about a million tokens, which bounds memory whatever the length of
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
 CHUNK = 1 << 20
+SLICE = 1 << 22
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 3  # odd, so it has an inverse modulo 2**64
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
@@ -56,6 +59,17 @@ def text_buffer(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw, at - at[0]
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = SLICE) -> Iterator[pa.RecordBatch]:
+    """The batches in parts of about `size` bytes of text, one row at least, which bounds the arrays made from them."""
+    for batch in batches:
+        _, rows = text_buffer(batch.column(column))
+        low = 0
+        while low < len(batch):
+            high = max(low + 1, int(np.searchsorted(rows, rows[low] + size, "right")) - 1)
+            yield batch.slice(low, high - low)
+            low = high
+
+
 def words(data: np.ndarray, rows: np.ndarray, gaps: np.ndarray = _SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and end byte of each run of bytes that are no gaps (white space), and the offsets of rows in that list."""
     solid = ~gaps[data]

@@ -22,7 +22,7 @@ from gradwise.llm.storage import saved
 
 BAND_ROWS = 5
 MISS = 1e-7  # largest chance that no band holds a pair exactly at the threshold
-BLOCK = 2000  # sets of one cluster that a task compares at once
+BLOCK = 1000  # sets of one cluster that a task compares at once
 FRAGMENTS = 4
 _SEEDS = np.random.default_rng(7).integers(1, 1 << 32, (2, 512), dtype=np.uint32) | np.uint32(1)
 
@@ -55,7 +55,7 @@ def _sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 
 def _sketches(size: int, bands: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in H.slices(batches):
             values, rows = _sets(batch.column("text"), size)
             count = np.diff(rows)
             sums = np.append(np.uint64(0), np.cumsum(H.mix(values), dtype=np.uint64))

@@ -108,7 +108,7 @@ def _rows(anchor, content, doc, pos, n) -> Iterator[pa.RecordBatch]:
 
 def _path_rows(unit: str, window: int, k: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in H.slices(batches):
             batch, doc, base = _in_order(batch)
             tokens, rows = _tokens(batch.column("text"), unit)
             start, n, anchor, content = paths(tokens, rows, window, k)
@@ -139,7 +139,7 @@ def _window_rows(unit: str, window: int) -> Callable:
     """Single windows of the paths to be examined; runs already known to go pass through."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in H.slices(batches):
             batch, doc, base = _in_order(batch)
             tokens, rows = _tokens(batch.column("text"), unit)
             row, x = _own(batch.column("found"), doc, base, ["pos", "n", "kind", "anchor"])
@@ -177,7 +177,7 @@ def _first_occurrences(rows: DataFrame) -> DataFrame:
 
 def _cut(unit: str, window: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in H.slices(batches):
             doc = batch.column("doc").to_numpy(zero_copy_only=False)
             base = batch.column("mark").to_numpy(zero_copy_only=False).astype(np.int64) << _SHIFT
             data, bounds = H.text_buffer(batch.column("text"))

@@ -39,7 +39,7 @@ def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The least hash of three consecutive words of each text, which near copies mostly share."""
-    for batch in batches:
+    for batch in H.slices(batches):
         word, _, rows = _terms(batch.column("text"))
         value, rows = H.shingle_sets(word, rows, 3)
         least = np.append(value, np.uint64(0))[rows[:-1]]
@@ -48,7 +48,7 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _text_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Number of toxic and clean texts of the batch that hold each word."""
-    for batch in batches:
+    for batch in H.slices(batches):
         word, stem, rows = _terms(batch.column("text"))
         row = np.tile(np.repeat(np.arange(len(rows) - 1), np.diff(rows)), 2)
         word = np.concatenate([word, stem])
@@ -115,7 +115,7 @@ def _look_up(known: np.ndarray, score: np.ndarray, word: np.ndarray) -> np.ndarr
 def _segments(vocabulary) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, score = vocabulary.value
-        for batch in batches:
+        for batch in H.slices(batches):
             word, stem, rows = _terms(batch.column("text"))
             value = np.maximum(_look_up(known, score, word), _look_up(known, score, stem))
             hit = np.flatnonzero(value)
