@@ -12,7 +12,7 @@ WINDOW_BYTES = 100
 
 def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """Cuts every byte that lies in a string of `window` bytes already seen earlier; see remove_repeats."""
-    return remove_repeats(docs, "byte", window, k=min(24, window))
+    return remove_repeats(docs, "byte", window, [min(24, window), min(80, window)])
 
 
 def repeated_byte_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -4,6 +4,10 @@ An edge of the graph is a window of `window` consecutive tokens. Windows that fo
 other and share the same least k-mer form a path without branches, which is handled as one
 row (its anchor k-mer, a hash of its content and its source coordinates). About one row
 for six word windows, or for forty byte windows, is shuffled instead of one for each.
+
+A path equal to an earlier one goes as a whole. A path whose anchor also stands in other
+paths may share some of its windows with them; it is divided again by longer k-mers, at
+last by whole windows. All other paths are unique.
 """
 
 from __future__ import annotations
@@ -39,23 +43,24 @@ def _sliding_min(values: np.ndarray, size: int) -> np.ndarray:
     return np.minimum(low[:-rest], low[rest:]) if rest else low
 
 
-def paths(tokens: np.ndarray, rows: np.ndarray, window: int, k: int) -> tuple[np.ndarray, ...]:
+def paths(tokens: np.ndarray, ok: np.ndarray, cuts: np.ndarray, window: int, k: int) -> tuple[np.ndarray, ...]:
     """Start, number of windows, anchor and content hash of each path.
 
-    A path ends where the least k-mer changes or its first occurrence drops out, so two
-    equal windows always have the same anchor and a path never holds the same window twice.
+    `ok` marks the windows (by first token) to be divided into paths, `cuts` windows that must
+    begin one. A path also ends where the least k-mer changes or its first occurrence drops
+    out, so equal windows have equal anchors and no path holds the same window twice.
     """
-    ok, out = H.within_rows(rows, window) if len(tokens) else np.zeros(0, bool), []
+    out = []
     for low in range(0, len(tokens) - window + 1, H.CHUNK):
         part = tokens[low : low + H.CHUNK + window - 1]
         valid = ok[low : low + len(part) - window + 1]
         if not valid.any():
             continue
-        grams = H.rolling_hash(part, k)
-        grams = H.mix(grams)
+        grams = H.mix(H.rolling_hash(part, k))
         least = _sliding_min(grams, window - k + 1)
-        cut = np.ones(len(valid), bool)
-        cut[1:] = ~valid[:-1] | ~valid[1:] | (least[1:] != least[:-1]) | (grams[: len(valid) - 1] == least[:-1])
+        cut = cuts[low : low + len(valid)].copy()
+        cut[0] = True
+        cut[1:] |= ~valid[:-1] | ~valid[1:] | (least[1:] != least[:-1]) | (grams[: len(valid) - 1] == least[:-1])
         bounds = np.append(np.flatnonzero(cut), len(valid))
         start, n = bounds[:-1], np.diff(bounds)
         start, n = start[valid[start]], n[valid[start]]
@@ -106,18 +111,6 @@ def _rows(anchor, content, doc, pos, n) -> Iterator[pa.RecordBatch]:
     yield pa.RecordBatch.from_arrays([pa.array(x) for x in columns], ["key", "kind", "anchor", "content", "doc", "pos", "n"])
 
 
-def _path_rows(unit: str, window: int, k: int) -> Callable:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in H.slices(batches):
-            batch, doc, base = _in_order(batch)
-            tokens, rows = _tokens(batch.column("text"), unit)
-            start, n, anchor, content = paths(tokens, rows, window, k)
-            row = np.searchsorted(rows, start, "right") - 1
-            yield from _rows(anchor, content, doc[row], base[row] + start - rows[row], n)
-
-    return run
-
-
 def _lists(column: pa.Array, fields: list[str]) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Row and fields of every entry of a column of lists of structs; a null list has none."""
     flat = column.flatten()
@@ -135,29 +128,35 @@ def _own(column: pa.Array, doc: np.ndarray, base: np.ndarray, fields: list[str])
     return row, x
 
 
-def _window_rows(unit: str, window: int) -> Callable:
-    """Single windows of the paths to be examined; runs already known to go pass through."""
+def _path_rows(unit: str, window: int, k: int, first: bool) -> Callable:
+    """Rows of all paths at first, later of those to be examined; runs known to go pass through."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in H.slices(batches):
             batch, doc, base = _in_order(batch)
             tokens, rows = _tokens(batch.column("text"), unit)
-            row, x = _own(batch.column("found"), doc, base, ["pos", "n", "kind", "anchor"])
-            gone = x["kind"] == REMOVED
-            r, n = row[gone], x["n"][gone]
-            zero = np.zeros(len(r), np.int64)
-            known = [doc[r], np.full(len(r), REMOVED, np.int32), zero, zero, doc[r], base[r] + x["pos"][gone], n.astype(np.int32)]
-            yield pa.RecordBatch.from_arrays([pa.array(c) for c in known], ["key", "kind", "anchor", "content", "doc", "pos", "n"])
-            row, pos, n, anchor = (v[~gone] for v in (row, x["pos"], x["n"], x["anchor"]))
-            order = np.lexsort((pos, row))
-            row, pos, n, anchor = row[order], pos[order], n[order], anchor[order]
-            step = np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)
-            row, pos, anchor = np.repeat(row, n), np.repeat(pos, n) + step, np.repeat(anchor, n).view(np.uint64)
-            start = rows[row] + pos
-            content = H.mix(H.range_hash(tokens, start, start + window))
-            both = H.mix(anchor) ^ content  # a window is known by its anchor and its content
-            for out in _rows(both, content, doc[row], base[row] + pos, np.ones(len(row), np.int64)):
-                yield out
+            if first:
+                ok, cuts = H.within_rows(rows, window), np.zeros(len(tokens), bool)
+            else:
+                row, x = _own(batch.column("found"), doc, base, ["pos", "n", "kind", "anchor"])
+                gone = x["kind"] == REMOVED
+                r, n = row[gone], x["n"][gone]
+                zero = np.zeros(len(r), np.int64)
+                known = [doc[r], np.full(len(r), REMOVED, np.int32), zero, zero, doc[r], base[r] + x["pos"][gone], n.astype(np.int32)]
+                yield pa.RecordBatch.from_arrays([pa.array(c) for c in known], ["key", "kind", "anchor", "content", "doc", "pos", "n"])
+                low = rows[row[~gone]] + x["pos"][~gone]
+                order = np.argsort(low)
+                low, n, before = low[order], x["n"][~gone][order], x["anchor"][~gone][order].view(np.uint64)
+                step = np.zeros(len(tokens) + 1, np.int8)
+                np.add.at(step, low, 1)
+                np.add.at(step, low + n, -1)
+                ok, cuts = np.cumsum(step[:-1], dtype=np.int8).astype(bool), np.zeros(len(tokens), bool)
+                cuts[low] = True
+            start, n, anchor, content = paths(tokens, ok, cuts, window, k)
+            if not first:  # a path is known by all its anchors so far
+                anchor = H.mix(before[np.searchsorted(low, start, "right") - 1]) ^ anchor
+            row = np.searchsorted(rows, start, "right") - 1
+            yield from _rows(anchor, content, doc[row], base[row] + start - rows[row], n)
 
     return run
 
@@ -233,10 +232,11 @@ def _joined(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, rows: np.nda
     return [whole[i : max(i, j - 1)] for i, j in zip(b[:-1], b[1:], strict=True)]
 
 
-def remove_repeats(docs: DataFrame, unit: str, window: int, k: int) -> DataFrame:
+def remove_repeats(docs: DataFrame, unit: str, window: int, anchors: list[int]) -> DataFrame:
     """Removes every token covered by a window of tokens that also starts earlier in the corpus.
 
-    docs needs doc_id (whole numbers) and text; further columns are ignored. `unit` is
+    `anchors` are the lengths of the k-mers, ascending, by which paths are divided; the
+    result does not depend on them. docs needs doc_id (whole numbers) and text; further columns are ignored. `unit` is
     "word" (runs of non-space bytes) or "byte". Earlier means a smaller doc_id, or an
     earlier start in the same document; a null doc_id comes before all others. A null text
     is empty. Rows with the same doc_id and text are one document and keep the same parts;
@@ -251,10 +251,11 @@ def remove_repeats(docs: DataFrame, unit: str, window: int, k: int) -> DataFrame
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID))
     texts = docs.select(doc.alias("doc"), F.col("text").cast("string").alias("text")).repartition(parts, "doc")
     texts = texts.withColumn("mark", F.shiftrightunsigned(F.xxhash64("text"), 44).cast("int"))
-    rows = texts.mapInArrow(_path_rows(unit, window, k), _PATHS)
-    found = _first_occurrences(rows).groupBy("doc").agg(F.collect_list(F.struct("pos", "n", "kind", "anchor")).alias("found"))
-    rows = texts.join(found, "doc").mapInArrow(_window_rows(unit, window), _PATHS)
-    gone = _first_occurrences(rows).filter(F.col("kind") == REMOVED)
+    found = _first_occurrences(texts.mapInArrow(_path_rows(unit, window, anchors[0], True), _PATHS))
+    for k in [*anchors[1:], window]:
+        lists = found.groupBy("doc").agg(F.collect_list(F.struct("pos", "n", "kind", "anchor")).alias("found"))
+        found = _first_occurrences(texts.join(lists, "doc").mapInArrow(_path_rows(unit, window, k, False), _PATHS))
+    gone = found.filter(F.col("kind") == REMOVED)
     found = gone.groupBy("doc").agg(F.collect_list(F.struct("pos", "n")).alias("found"))
     out = texts.join(found, "doc", "left").withColumn("id", F.when(F.col("doc") != _NULL_ID, F.col("doc")))
     schema = "doc_id long, n_tokens long, n_removed long, spans array<struct<start: long, end: long>>, kept binary"

@@ -12,7 +12,7 @@ WINDOW_WORDS = 20
 
 def remove_repeated_passages(docs: DataFrame, window: int = WINDOW_WORDS) -> DataFrame:
     """Cuts every word that lies in a passage of `window` words already seen earlier; see remove_repeats."""
-    return remove_repeats(docs, "word", window, k=min(6, window))
+    return remove_repeats(docs, "word", window, [min(6, window)])
 
 
 def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
