@@ -128,6 +128,16 @@ def _own(column: pa.Array, doc: np.ndarray, base: np.ndarray, fields: list[str])
     return row, x
 
 
+def _joined_runs(row: np.ndarray, pos: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Runs of windows with those that follow each other in a row made one."""
+    order = np.lexsort((pos, row))
+    row, pos, n = row[order], pos[order], n[order]
+    new = np.ones(len(row), bool)
+    new[1:] = (row[1:] != row[:-1]) | (pos[1:] != pos[:-1] + n[:-1])
+    at = np.flatnonzero(new)
+    return row[at], pos[at], np.add.reduceat(n, at) if len(at) else n
+
+
 def _path_rows(unit: str, window: int, k: int, first: bool) -> Callable:
     """Rows of all paths at first, later of those to be examined; runs known to go pass through."""
 
@@ -140,9 +150,9 @@ def _path_rows(unit: str, window: int, k: int, first: bool) -> Callable:
             else:
                 row, x = _own(batch.column("found"), doc, base, ["pos", "n", "kind", "anchor"])
                 gone = x["kind"] == REMOVED
-                r, n = row[gone], x["n"][gone]
+                r, at, n = _joined_runs(row[gone], x["pos"][gone], x["n"][gone])
                 zero = np.zeros(len(r), np.int64)
-                known = [doc[r], np.full(len(r), REMOVED, np.int32), zero, zero, doc[r], base[r] + x["pos"][gone], n.astype(np.int32)]
+                known = [doc[r], np.full(len(r), REMOVED, np.int32), zero, zero, doc[r], base[r] + at, n.astype(np.int32)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in known], ["key", "kind", "anchor", "content", "doc", "pos", "n"])
                 low = rows[row[~gone]] + x["pos"][~gone]
                 order = np.argsort(low)
