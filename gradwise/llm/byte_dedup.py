@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from gradwise.llm.spans import remove_repeats
 
 WINDOW_BYTES = 100
+ANCHORS = (20, 70, 92)  # lengths of the k-mers that divide repeated stretches
 
 
 def remove_repeated_bytes(docs: DataFrame, window: int = WINDOW_BYTES) -> DataFrame:
     """Cuts every byte that lies in a string of `window` bytes already seen earlier; see remove_repeats."""
-    return remove_repeats(docs, "byte", window, [min(24, window), min(80, window)])
+    return remove_repeats(docs, "byte", window, [min(k, window) for k in ANCHORS])
 
 
 def repeated_byte_spans(spark: SparkSession, tables_dir: str) -> DataFrame:

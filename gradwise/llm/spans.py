@@ -24,7 +24,7 @@ from gradwise.llm import hashing as H
 ANCHORED, EXAMINED, REMOVED = 0, 1, 2
 _NULL_ID = -(1 << 63)
 _PATHS = "key long, kind int, anchor long, content long, doc long, pos long, n int"
-_SHIFT = 40  # pos: 20 bits of the text's hash above the token's index, so that texts under one id stay apart
+_SHIFT = 40  # pos: the text's number among those under one id, above the token's index
 
 
 def _tokens(column: pa.Array, unit: str) -> tuple[np.ndarray, np.ndarray]:
@@ -260,7 +260,7 @@ def remove_repeats(docs: DataFrame, unit: str, window: int, anchors: list[int])
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     doc = F.coalesce(F.col("doc_id").cast("long"), F.lit(_NULL_ID))
     texts = docs.select(doc.alias("doc"), F.col("text").cast("string").alias("text")).repartition(parts, "doc")
-    texts = texts.withColumn("mark", F.shiftrightunsigned(F.xxhash64("text"), 44).cast("int"))
+    texts = texts.withColumn("mark", F.dense_rank().over(Window.partitionBy("doc").orderBy(F.xxhash64("text"))) - 1)
     found = _first_occurrences(texts.mapInArrow(_path_rows(unit, window, anchors[0], True), _PATHS))
     for k in [*anchors[1:], window]:
         lists = found.groupBy("doc").agg(F.collect_list(F.struct("pos", "n", "kind", "anchor")).alias("found"))
