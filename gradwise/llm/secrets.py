@@ -22,6 +22,7 @@ PATTERNS = {
 RANDOM = "random"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
 RATIO = 1.0  # nats a character by which the random model must lead
+SMOOTHING = 5.0  # weight of a character's overall frequency, in pairs
 SAMPLE = 2000  # documents whose words and digests train the two models
 MASK = "[secret]"
 _FIRST, _SIZE = 32, 95  # printable ASCII
@@ -72,11 +73,19 @@ def fit_ratio(samples: DataFrame) -> list[float]:
     chars = samples.select("secret", F.split("value", "").alias("c")).filter(F.size("c") > 1)
     pairs = chars.select("secret", F.explode(F.zip_with(F.slice("c", F.lit(1), F.size("c") - 1), F.slice("c", F.lit(2), F.size("c") - 1), lambda a, b: _code(a) * _SIZE + _code(b))).alias("pair"))
     counts = {(r.secret, r.pair): r["count"] for r in pairs.groupBy("secret", "pair").count().collect()}
-    total = {s: [0] * _SIZE for s in (False, True)}
+    first = {s: [0] * _SIZE for s in (False, True)}
+    second = {s: [0.5] * _SIZE for s in (False, True)}
     for (s, pair), n in counts.items():
-        total[s][pair // _SIZE] += n
-    alphabet = 65  # characters that a candidate may hold
-    rate = lambda s, p: math.log((counts.get((s, p), 0) + 0.5) / (total[s][p // _SIZE] + 0.5 * alphabet))
+        first[s][pair // _SIZE] += n
+        second[s][pair % _SIZE] += n
+
+    def rate(s: bool, pair: int) -> float:
+        """Logarithm of a character's probability after another, smoothed by its frequency."""
+        before, char = divmod(pair, _SIZE)
+        usual = second[s][char] / whole[s]
+        return math.log((counts.get((s, pair), 0) + SMOOTHING * usual) / (first[s][before] + SMOOTHING))
+
+    whole = {s: sum(v) for s, v in second.items()}
     return [round(rate(True, p) - rate(False, p), 3) for p in range(_SIZE**2)]
 
 
