@@ -115,10 +115,8 @@ def _select(clean, cols, probs, accuracy, max_band):
     values: dict[int, dict[int, float]] = {i: {} for i in range(len(cols))}
     spark = clean.sparkSession
 
-    for _ in range(12):
-        pending = {i: iv for i, iv in intervals.items() if iv}
-        if not pending:
-            break
+    exhausted: set[tuple[int, float, float]] = set()
+    while pending := {i: iv for i, iv in intervals.items() if iv}:
         # Per column: k = number of interval starts at or below x; the row lies in
         # interval k - 1 when it is not past that interval's end, else band = -1.
         # k and band are computed as separate projected columns so that each stays a
@@ -151,7 +149,7 @@ def _select(clean, cols, probs, accuracy, max_band):
             if band >= 0:
                 inside[(i, band)] = (cnt, row["nd"])
         want: list[tuple[int, int, int, int]] = []
-        retry: dict[int, list[tuple[float, float, int]]] = {}
+        retry: dict[int, list[tuple[float, float, int, int]]] = {}
         for i, iv in pending.items():
             for j, (a, b) in enumerate(iv):
                 lo_rank = below.get((i, j), 0)
@@ -162,10 +160,10 @@ def _select(clean, cols, probs, accuracy, max_band):
                 if a == b:
                     for r in covered:
                         values[i][r] = a
-                elif nd <= max_band:
+                elif nd <= max_band or (i, a, b) in exhausted:
                     want += [(i, j, r, r - lo_rank) for r in covered]
                 else:
-                    retry.setdefault(i, []).append((a, b, lo_rank))
+                    retry.setdefault(i, []).append((a, b, lo_rank, cnt))
         if want:
             # Order statistics inside the small bands, found where the rows are: value
             # counts per band, a running count per band (one band holds at most max_band
@@ -186,28 +184,24 @@ def _select(clean, cols, probs, accuracy, max_band):
             )
             for row in hits:
                 values[row["ci"]][row["r"]] = row["x"]
-        # ranks still missing: narrow a band with too many values, or widen a missed bracket
-        new_intervals: dict[int, list[tuple[float, float]]] = {}
+        # ranks still missing: narrow each band with too many values on its own, or widen a missed bracket
+        intervals = {}
         for i in pending:
             missing = [r for r in need[i] if r not in values[i]]
             if not missing:
                 continue
-            if i in retry:
-                lo_v = min(a for a, _, _ in retry[i])
-                hi_v = max(b for _, b, _ in retry[i])
-                lo_base = min(base for _, _, base in retry[i])
-                sub = clean.select(F.col(f"c{i}").alias("x")).where(F.col("x").between(lo_v, hi_v))
-                m = sub.count()
-                qs = {r: (r - lo_base) / max(m - 1, 1) for r in missing}
-                ps = sorted({min(1.0, max(0.0, q + s * margin)) for q in qs.values() for s in (-1, 1)})
-                amap = dict(zip(ps, sub.agg(F.percentile_approx("x", ps, accuracy)).collect()[0][0]))
-                new_intervals[i] = _merge([
-                    (float(amap[min(1.0, max(0.0, q - margin))]), float(amap[min(1.0, max(0.0, q + margin))]))
-                    for q in qs.values()
-                ])
-            else:
-                new_intervals[i] = [(-math.inf, math.inf)]
-        intervals = new_intervals
+            narrower = []
+            for a, b, lo_base, cnt in retry.get(i, []):
+                own = [r for r in missing if lo_base <= r < lo_base + cnt]
+                qs = [(r - lo_base) / max(cnt - 1, 1) for r in own]
+                ps = sorted({min(1.0, max(0.0, q + s * margin)) for q in qs for s in (-1, 1)})
+                band = clean.select(F.col(f"c{i}").alias("x")).where(F.col("x").between(a, b))
+                amap = dict(zip(ps, band.agg(F.percentile_approx("x", ps, accuracy)).collect()[0][0]))
+                found = _merge([(float(amap[min(1.0, max(0.0, q - margin))]), float(amap[min(1.0, max(0.0, q + margin))])) for q in qs])
+                narrower += found
+                if found == [(a, b)]:  # the sketch cannot tell these values apart: rank them all
+                    exhausted.add((i, a, b))
+            intervals[i] = _merge(narrower) if i in retry else [(-math.inf, math.inf)]
 
     out: dict[str, list[float | None]] = {}
     for i, c in enumerate(cols):

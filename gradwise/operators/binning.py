@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gradwise.functions.columns import count_below, count_below_sql, dlit
+from gradwise.functions.columns import count_below, count_below_sql, dlit, nan_to_null
 from gradwise.functions.quantiles import exact_percentiles
 
 
@@ -137,7 +137,10 @@ def woe_transform(df: DataFrame, edges: Mapping[str, Sequence[float]], woe: Mapp
 
 def population_stability(expected: DataFrame, actual: DataFrame, cols: Sequence[str], q: int = 10) -> DataFrame:
     """PSI per feature over the expected table's decile bins:
-    sum over bins of (a - e) ln(a / e), with e = (count + 0.5) / E and a likewise."""
+    sum over bins of (a - e) ln(a / e), with e = (count + 0.5) / E and a likewise.
+    Null and NaN values count in no bin."""
+    number = lambda df: df.select(*[nan_to_null(F.col(c).cast("double")).alias(c) for c in cols])
+    expected, actual = number(expected), number(actual)
     edges = quantile_edges(expected, cols, q)
     items = [F.struct(F.lit(c).alias("feature"), bin_of(c, e).alias("bin")) for c, e in edges.items() if e]
 

@@ -304,7 +304,8 @@ def _scan_node(hist: dict, feats: Sequence[int], names: Sequence[str], cats: Map
                 cand["left_categories"] = sorted(cats[name][int(b)] for b in bins[: k + 1])
                 cand["rank"] = 0
             else:
-                cand["threshold"] = float(edges[name][int(bins[k]) + 1])
+                # a feature with one distinct value has one edge: only missing rows part from it
+                cand["threshold"] = float(edges[name][min(int(bins[k]) + 1, len(edges[name]) - 1)])
                 cand["rank"] = int(bins[k])
             if best is None or _better(cand, best):
                 best = cand

@@ -17,7 +17,7 @@ PSI_EXCLUDED = ["application_id", "device_id", "month", "fraud_bool"]
 
 def class_balance(spark: SparkSession, root: str) -> DataFrame:
     """Per month: rows, frauds, base rate and negatives per positive."""
-    cur = applications(spark, root)
+    cur = applications(spark, root, "month", "fraud_bool")
     per = cur.groupBy("month").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("fraud_bool") == 1).alias("positives"))
     return per.select(
@@ -28,7 +28,7 @@ def class_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def node_impurity(spark: SparkSession, root: str) -> DataFrame:
     """Fraud Gini impurity, majority class and exposure variance per device OS group."""
-    cur = applications(spark, root).withColumn("device_os", norm_lower("device_os"))
+    cur = applications(spark, root, "device_os", "fraud_bool", "proposed_credit_limit").withColumn("device_os", norm_lower("device_os"))
     per = cur.groupBy("device_os").agg(
         F.count(F.lit(1)).alias("rows"),
         F.avg(F.col("fraud_bool").cast("double")).alias("fraud_rate"),
@@ -56,7 +56,7 @@ def population_stability(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scores(spark: SparkSession, root: str) -> DataFrame:
-    return applications(spark, root).select(
+    return applications(spark, root, "month", "credit_risk_score", "fraud_bool", "proposed_credit_limit").select(
         "month", F.col("credit_risk_score").alias("score"), "fraud_bool",
         F.col("proposed_credit_limit").cast("double").alias("w"))
 
@@ -90,13 +90,13 @@ def pr_auc(spark: SparkSession, root: str) -> DataFrame:
 
 def sample_fraction(spark: SparkSession, root: str, frac: float = 0.25, seed: int = 42) -> DataFrame:
     """Seeded 25% sample of current applications, the same under any partitioning."""
-    cur = applications(spark, root)
+    cur = applications(spark, root, "month", "fraud_bool")
     return splits.sample_fraction(cur, "application_id", frac, seed).select("application_id", "month", "fraud_bool")
 
 
 def out_of_time_split(spark: SparkSession, root: str, train_end: int = 5, validation: int = 6, test: int = 7) -> DataFrame:
     """Rows and frauds per out-of-time role (train, validation, test)."""
-    cur = applications(spark, root).withColumn("role", splits.out_of_time_role("month", train_end, validation, test))
+    cur = applications(spark, root, "month", "fraud_bool").withColumn("role", splits.out_of_time_role("month", train_end, validation, test))
     return cur.where(F.col("role").isNotNull()).groupBy("role").agg(
         F.count(F.lit(1)).alias("rows"), F.count_if(F.col("fraud_bool") == 1).alias("positives"))
 
@@ -118,7 +118,7 @@ def encode_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def fill_missing_zero(spark: SparkSession, root: str) -> DataFrame:
     """Missing numeric application values (null or NaN) replaced by zero."""
-    cur = applications(spark, root)
+    cur = applications(spark, root, *APPLICATION_NUMERIC)
     filled = prepare.fill_constant(cur, APPLICATION_NUMERIC, 0)
     return filled.select("application_id", "income", "session_length_in_minutes", "prev_address_months_count")
 

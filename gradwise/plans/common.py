@@ -17,8 +17,12 @@ from gradwise.sources.tables import (
 )
 
 
-def applications(spark: SparkSession, root: str) -> DataFrame:
-    return current_applications(read_table(spark, root, "applications"))
+def applications(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Current applications; only the named columns are read, by default all."""
+    raw = read_table(spark, root, "applications")
+    if columns:
+        raw = raw.select(*dict.fromkeys(["application_id", "ingested_at", *columns]))
+    return current_applications(raw)
 
 
 def fraud_rows(spark: SparkSession, root: str) -> DataFrame:

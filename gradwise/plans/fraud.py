@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -149,10 +150,12 @@ def load_models(spark: SparkSession, path: str) -> tuple[BoostedModel, Forest |
     """The saved booster (required) and forest (optional)."""
     model = BoostedModel.load(spark, f"{path}/booster")
     try:
-        f = Forest.from_json(spark.read.text(f"{path}/forest").collect()[0][0])
-    except Exception:  # an absent forest is allowed: anomaly scores fall back to 0.5
-        f = None
-    return model, f
+        saved = spark.read.text(f"{path}/forest")
+    except AnalysisException as error:  # an absent forest is allowed: anomaly scores fall back to 0.5
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return model, None
+    return model, Forest.from_json(saved.collect()[0][0])
 
 
 def save_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
