@@ -21,6 +21,7 @@ PATTERNS = {
 }
 RANDOM = "random"
 CANDIDATE = r"[A-Za-z0-9+/_=-]{20,}"
+ORDINARY = r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{4,19}(?![A-Za-z0-9+/_=-])"  # too short to be a candidate
 RATIO = 1.0  # nats a character by which the random model must lead
 SMOOTHING = 5.0  # weight of a character's overall frequency, in pairs
 SAMPLE = 2000  # documents whose words and digests train the two models
@@ -56,8 +57,10 @@ def labelled_samples(docs: DataFrame) -> DataFrame:
     Documents that hold a known credential give no words.
     """
     known = "|".join(f"(?:{p})" for p, _, _ in PATTERNS.values())
-    picked = docs.filter(F.col("text").isNotNull() & ~F.col("text").rlike(known)).orderBy(F.xxhash64("text")).limit(SAMPLE)
-    words = picked.select(F.explode(F.regexp_extract_all("text", F.lit("[A-Za-z0-9+/_=-]{4,}"), F.lit(0))).alias("value"), F.lit(False).alias("secret"))
+    docs = docs.filter("text is not null").select("text", F.xxhash64("text").alias("order"))
+    last = docs.select("order").distinct().orderBy("order").limit(SAMPLE).agg(F.max("order")).first()[0]
+    picked = docs.filter(F.col("order") <= F.lit(last)).dropDuplicates(["order"]).filter(~F.col("text").rlike(known))
+    words = picked.select(F.explode(F.regexp_extract_all("text", F.lit(ORDINARY), F.lit(0))).alias("value"), F.lit(False).alias("secret"))
     salts = F.explode(F.sequence(F.lit(1), F.lit(5))).alias("salt")
     digest = F.sha2(F.concat_ws(":", "salt", "text"), 256)
     random = picked.select("text", salts).select(F.explode(F.array(F.base64(F.unhex(digest)), digest, F.upper(digest))).alias("value"), F.lit(True).alias("secret"))
