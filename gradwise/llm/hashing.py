@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 CHUNK = 1 << 20
-SLICE = 1 << 22
+SLICE = 1 << 21
 _MULTIPLIER = 0x9E3779B97F4A7C15 | 3  # odd, so it has an inverse modulo 2**64
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True

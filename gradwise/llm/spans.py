@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from gradwise.llm import hashing as H
 
 ANCHORED, EXAMINED, REMOVED = 0, 1, 2
+BLOCK_BYTES = 1 << 22  # text whose paths are compared before they are shuffled
 _NULL_ID = -(1 << 63)
 _PATHS = "key long, kind int, anchor long, content long, doc long, pos long, n int"
 _SHIFT = 40  # pos: the text's number among those under one id, above the token's index
@@ -142,7 +143,7 @@ def _path_rows(unit: str, window: int, k: int, first: bool) -> Callable:
     """Rows of all paths at first, later of those to be examined; runs known to go pass through."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in H.slices(batches):
+        for batch in H.slices(batches, size=BLOCK_BYTES):
             batch, doc, base = _in_order(batch)
             tokens, rows = _tokens(batch.column("text"), unit)
             if first:
@@ -186,7 +187,7 @@ def _first_occurrences(rows: DataFrame) -> DataFrame:
 
 def _cut(unit: str, window: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in H.slices(batches):
+        for batch in H.slices(batches, size=BLOCK_BYTES):
             doc = batch.column("doc").to_numpy(zero_copy_only=False)
             base = batch.column("mark").to_numpy(zero_copy_only=False).astype(np.int64) << _SHIFT
             data, bounds = H.text_buffer(batch.column("text"))
