@@ -181,12 +181,12 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         texts = []
         for html, article in zip(batch.column("html").to_pylist(), batch.column("article").to_pylist(), strict=True):
             wanted = set(article or ())
-            texts.append("\n".join(text for slot, text in slots(html or "") if slot in wanted))
+            texts.append("\n\n".join(text for slot, text in slots(html or "") if slot in wanted))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
 def main_text(pages: DataFrame) -> DataFrame:
-    """The article of every page: its blocks of text in page order, joined by a newline.
+    """The article of every page: its blocks of text in page order, with an empty line between them.
 
     pages needs page_id, url and html. Menus, headers, footers, sidebars, notices, adverts,
     forms and comments are left out. A null or empty html gives an empty text; pages without
