@@ -19,7 +19,7 @@ from gradwise.operators.boosting import BoostedModel, BoostParams
 from gradwise.operators.isolation import Forest, fit_forest
 from gradwise.plans.common import fraud_rows
 from gradwise.session import shared_dir
-from gradwise.sources.tables import APPLICATION_CATEGORIES, APPLICATION_FEATURES, APPLICATION_NUMERIC
+from gradwise.sources.tables import APPLICATION_CATEGORIES, APPLICATION_FEATURES, APPLICATION_NUMERIC, table_version
 
 # The booster sees the 30 application features and the forest's anomaly score.
 MODEL_FEATURES = [*APPLICATION_FEATURES, "anomaly_score"]
@@ -30,7 +30,7 @@ _FITTED: dict = {}
 
 
 def _memo(spark: SparkSession, root: str, name: str, build):
-    k = (spark.sparkContext.applicationId, root.rstrip("/"), name)
+    k = (spark.sparkContext.applicationId, root.rstrip("/"), name, table_version(spark, root, "applications"))
     if k not in _FITTED:
         _FITTED[k] = build()
     return _FITTED[k]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gradwise.operators import metrics, prepare, splits
 from gradwise.plans.common import TEST_CONTACTS_SQL, test_contacts
-from gradwise.sources.tables import distinct_contacts, read_table, response_label
+from gradwise.sources.tables import distinct_contacts, read_table, response_label, table_version
 from gradwise.functions.columns import norm_lower
 
 
@@ -146,7 +146,7 @@ def response_model(spark: SparkSession, root: str, seed: int = 42, factors=(1.0,
     from gradwise.operators import boosting
     from gradwise.operators.boosting import BoostParams
 
-    key = (spark.sparkContext.applicationId, root.rstrip("/"), seed)
+    key = (spark.sparkContext.applicationId, root.rstrip("/"), seed, table_version(spark, root, "contacts"))
     if key in _MODELS:
         return _MODELS[key]
     rows = labelled_contacts(spark, root).where(F.col("dataset") == "train")
