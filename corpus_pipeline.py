@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from gradwise.llm.decontamination import without_leaks
 from gradwise.llm.ngram_join import one_of_each
 from gradwise.llm.packing import pack_documents
-from gradwise.llm.quality import fit_quality, keep_good_texts
+from gradwise.llm.quality import keep_good_texts
 from gradwise.llm.secrets import find_secrets, fit_ratio, labelled_samples, masked
 from gradwise.llm.storage import shared_folder
 
@@ -24,7 +24,7 @@ from gradwise.llm.storage import shared_folder
 def quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drops texts that a model of the trusted ones finds too perplexing, and texts without words."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
-    return keep_good_texts(docs, fit_quality(docs, labels.filter("quality = 1")))
+    return keep_good_texts(docs, labels.filter("quality = 1"))
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
