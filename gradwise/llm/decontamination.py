@@ -1,8 +1,12 @@
 """Benchmark decontamination: rare n-gram seeds, then Smith-Waterman alignment.
 
-Runs of three words that are rare in the corpus lead from a benchmark item to the places
-where a text may hold it. There the item is aligned word by word, so copies with changed,
-missing or added words are found as well.
+Pairs of neighbouring words lead from a benchmark item to the places where a text may hold
+it. There the item is aligned word by word, so copies with changed, missing or added words
+are found as well.
+
+No copy that scores high enough is missed: an alignment with m matches and e edits has at most
+e + 1 runs of matches, so it keeps at least m - e - 1 of the item's pairs, which is its score
+less one. An item may therefore leave out its most frequent pairs, as long as they are fewer.
 """
 
 from __future__ import annotations
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gradwise.llm import hashing as H
 
-SEED = 3
+SEED = 2
 LEAK = 0.5  # alignment score, as a share of a perfect copy's, from which a text counts as contaminated
 ITEMS = 20_000  # items searched for in one pass over the corpus
 WORDS = 2_000_000  # words of the items of one pass
@@ -89,6 +93,18 @@ def _gather(words: np.ndarray, start: np.ndarray, size: np.ndarray, low: np.ndar
     return np.where(inside, words[np.clip(at, 0, max(len(words) - 1, 0))], np.uint64(pad))
 
 
+def _least_score(size: np.ndarray, least: float) -> np.ndarray:
+    """The lowest whole score that is a share of `least` of a perfect copy of `size` words."""
+    return np.ceil(least * size - 1e-9).astype(np.int64)
+
+
+def _hold_pairs(items: np.ndarray, windows: np.ndarray, least: np.ndarray) -> np.ndarray:
+    """Which windows hold enough of their item's pairs of words for a score of `least`."""
+    salt = np.arange(len(items), dtype=np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
+    own, other = (x[:, :-1] * np.uint64(3) + x[:, 1:] + salt for x in (items, windows))
+    return np.isin(own, other).sum(1) >= least - 1
+
+
 def _matches(column: pa.Array, index: tuple, least: float) -> list[np.ndarray]:
     """Row, item, score, first and last word of each place where a text holds an item."""
     keys, owners, places, bounds, item_words, item_rows, item_ids = index
@@ -106,11 +122,17 @@ def _matches(column: pa.Array, index: tuple, least: float) -> list[np.ndarray]:
     for low in range(0, len(found), 512):
         row, item, step = found[low : low + 512].T
         size = np.diff(item_rows)[item]
-        first = rows[row] + step * size - size // 2
-        window = _gather(words, first, 3 * size, rows[row], rows[row + 1], 1)
+        lowest = _least_score(size, least)
+        room = size - lowest  # words that a copy may have added
+        first = rows[row] + step * size - room
+        window = _gather(words, first, 2 * (size + room), rows[row], rows[row + 1], 1)
         text = _gather(item_words, item_rows[item], size, item_rows[item], item_rows[item + 1], 0)
+        near = _hold_pairs(text, window, lowest)
+        if not near.any():
+            continue
+        row, item, first, size, lowest, text, window = (x[near] for x in (row, item, first, size, lowest, text, window))
         score, end = align(text, window)
-        good = score >= least * size
+        good = score >= lowest
         if good.any():
             _, back = align(text[good][:, ::-1], window[good][:, ::-1])  # the same alignment from behind gives its start
             row, item, first, end, size, score = (x[good] for x in (row, item, first, end, size, score))
@@ -154,8 +176,8 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
         yield pa.table({"item_id": [i for i, _ in rows], "text": [t for _, t in rows]})
 
 
-def _indexes(docs: DataFrame, benchmark: DataFrame) -> Iterator[object]:
-    """For each block of items its rare seeds, broadcast: at most WORDS + LONGEST words each."""
+def _indexes(docs: DataFrame, benchmark: DataFrame, least: float) -> Iterator[object]:
+    """For each block of items the seeds to look up, broadcast: at most WORDS + LONGEST words each."""
     spark = docs.sparkSession
     for block in _item_blocks(benchmark):
         words, rows = _terms(block.column("text"))
@@ -168,9 +190,11 @@ def _indexes(docs: DataFrame, benchmark: DataFrame) -> Iterator[object]:
         for r in counted.groupBy("seed").agg(F.sum("n").alias("n")).collect():  # at most one row for each seed of the block
             often[r.seed] = r.n
         item = np.searchsorted(rows, start, "right") - 1
-        order = np.lexsort((often[at], item))  # each item keeps the rarer half of its seeds
+        order = np.lexsort((often[at], item))
         rank = np.arange(len(order)) - np.searchsorted(item[order], item[order])
-        kept = order[rank * 2 <= np.bincount(item)[item[order]]]
+        size = np.diff(rows)[item[order]]
+        kept = order[rank <= size - _least_score(size, least)]  # a copy lacks fewer seeds than these, the rarest
+        kept = kept[often[at[kept]] > 0]
         kept = kept[np.argsort(seed[kept], kind="stable")]
         keys, first = np.unique(seed[kept], return_index=True)
         yield spark.sparkContext.broadcast((keys, item[kept], start[kept] - rows[item[kept]], np.append(first, len(kept)), words, rows, block.column("item_id").to_numpy()))
@@ -186,7 +210,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAK) -> Da
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     result = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double, start long, end long")
-    for index in _indexes(docs, benchmark):
+    for index in _indexes(docs, benchmark, least):
         result = result.unionAll(docs.mapInArrow(_leaks(index, least), result.schema))
     best = F.max(F.struct("score", "start", "end")).alias("best")
     return result.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
@@ -194,7 +218,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAK) -> Da
 
 def without_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAK) -> DataFrame:
     """The rows of docs that hold no benchmark item, unchanged, with all their columns."""
-    for index in _indexes(docs, benchmark):
+    for index in _indexes(docs, benchmark, least):
         docs = docs.mapInArrow(_without(index, least), docs.schema)
     return docs
 
