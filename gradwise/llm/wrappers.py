@@ -3,15 +3,18 @@
 A page is a stream of text slots, named by the elements around them. The streams of one
 host are aligned one after the other into a union-free regular expression: slots that
 follow each other again become repeated groups, slots that some pages lack become optional.
-The slots of that wrapper which hold the article are then read from every page.
+Where all pages have the same text at one place of that wrapper, the text belongs to the
+template. On each page the article is then looked for in the text that does not.
 """
 
 from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 from difflib import SequenceMatcher
+from hashlib import blake2b
 from html import unescape
 
 import pyarrow as pa
@@ -93,16 +96,18 @@ def slots(html: str) -> list[tuple[str, str]]:
     return out
 
 
-def fold(stream: list[str]) -> list[tuple[str, bool]]:
-    """(slot, repeated) with groups of up to four slots that follow themselves written once."""
-    out = [(s, False) for s in stream]
+def fold(stream: list[str]) -> list[tuple[str, bool, list[int]]]:
+    """(slot, repeated, places in the stream) with groups of up to four slots that follow themselves written once."""
+    out = [(s, False, [i]) for i, s in enumerate(stream)]
     for size in (1, 2, 3, 4):
-        kept: list[tuple[str, bool]] = []
+        kept: list[tuple[str, bool, list[int]]] = []
         i = 0
         while i < len(out):
             group = out[i : i + size]
-            if len(kept) >= size and [s for s, _ in kept[-size:]] == [s for s, _ in group]:
-                kept[-size:] = [(s, True) for s, _ in group]
+            if len(kept) >= size and [x[0] for x in kept[-size:]] == [x[0] for x in group]:
+                for k, (slot, _, places) in enumerate(group, len(kept) - size):
+                    kept[k][2].extend(places)
+                    kept[k] = (slot, True, kept[k][2])
                 i += size
             else:
                 kept.append(out[i])
@@ -111,77 +116,117 @@ def fold(stream: list[str]) -> list[tuple[str, bool]]:
     return out
 
 
-def merge(wrapper: list[tuple[str, str]], stream: list[tuple[str, str]]) -> list[tuple[str, str]]:
-    """Aligns two expressions of (slot, "" | "+" | "?" | "*"); what only one side has becomes optional."""
+@dataclass(frozen=True)
+class Field:
+    """A place of a wrapper: its slot, its mark and its texts.
+
+    `texts` has the least and greatest hash and the number of pages of the first text here (0),
+    the second (1) and so on, and counted from behind of the last (-1) and those before it.
+    """
+
+    slot: str
+    mark: str
+    texts: dict[int, tuple[int, int, int]]
+
+
+def _both(x: dict, y: dict) -> dict:
+    """The texts of two aligned fields as one."""
+    out = x | y
+    for k in x.keys() & y.keys():
+        out[k] = (min(x[k][0], y[k][0]), max(x[k][1], y[k][1]), x[k][2] + y[k][2])
+    return out
+
+
+def merge(wrapper: list[Field], stream: list[Field]) -> list[Field]:
+    """Aligns two expressions; what only one side has becomes optional."""
     out = []
-    for kind, a, b, c, d in SequenceMatcher(None, [s for s, _ in wrapper], [s for s, _ in stream], autojunk=False).get_opcodes():
+    for kind, a, b, c, d in SequenceMatcher(None, [x.slot for x in wrapper], [x.slot for x in stream], autojunk=False).get_opcodes():
         if kind == "equal":
-            out += [(x[0], _MARKS[_OPTIONAL[x[1]] | _OPTIONAL[y[1]], _REPEATED[x[1]] | _REPEATED[y[1]]]) for x, y in zip(wrapper[a:b], stream[c:d], strict=True)]
+            for x, y in zip(wrapper[a:b], stream[c:d], strict=True):
+                mark = _MARKS[_OPTIONAL[x.mark] | _OPTIONAL[y.mark], _REPEATED[x.mark] | _REPEATED[y.mark]]
+                out.append(Field(x.slot, mark, _both(x.texts, y.texts)))
         else:
-            out += [(s, _MARKS[True, _REPEATED[mark]]) for s, mark in wrapper[a:b] + stream[c:d]]
+            out += [replace(x, mark=_MARKS[True, _REPEATED[x.mark]]) for x in wrapper[a:b] + stream[c:d]]
     return out
 
 
-def article_slots(wrapper: list[tuple[str, str]], chars: dict[str, int]) -> list[str]:
-    """Slots of the article: those inside article elements, else main, else the element with most text."""
-    open_ = [s for s in dict.fromkeys(s for s, _ in wrapper) if "!" not in s]
+def _hash(*parts: str) -> int:
+    return int.from_bytes(blake2b("\n".join(parts).encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def article_places(found: list[tuple[str, str]], template: set[int]) -> list[int]:
+    """Places of the article in a page's (slot, text): what lies in article elements, else in main, else in the element with most text.
+
+    Each must hold text besides the template's, unless the whole page is template. Outside
+    article and main elements, template text is left out.
+    """
+    fixed = {i for i, block in enumerate(found) if _hash(*block) in template} if template else set()
+    open_ = [i for i, (slot, _) in enumerate(found) if "!" not in slot]
+    own = [i for i in open_ if i not in fixed] or open_
     for root in ("article", "main"):
-        if inside := [s for s in open_ if root in s.split(_SEPARATOR)]:
-            return inside
+        if any(root in found[i][0].split(_SEPARATOR) for i in own):
+            return [i for i in open_ if root in found[i][0].split(_SEPARATOR)]
     held: dict[str, int] = defaultdict(int)
-    for s in open_:
-        held[s.rpartition(_SEPARATOR)[0]] += chars.get(s, 0)
+    for i in own:
+        held[found[i][0].rpartition(_SEPARATOR)[0]] += len(found[i][1])
     if not held:
         return []
     best = max(sorted(held), key=held.get)
-    return [s for s in open_ if s == best or s.startswith(best + _SEPARATOR) or not best]
+    return [i for i in own if not best or found[i][0] == best or found[i][0].startswith(best + _SEPARATOR)]
 
 
-_STREAMS = "host string, stream string, slot string, chars long"
+_STREAMS = "host string, stream long, place int, slot string, mark string, nth int, low long, high long, pages long"
 
 
 def _streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Distinct folded streams of a batch with the text length of each slot."""
+    """Distinct folded streams of a batch with the least and greatest hash of each text."""
     for batch in batches:
-        total: dict[tuple[str, str, str], int] = defaultdict(int)
+        seen: dict[tuple, tuple[int, int, int]] = {}
         for host, html in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist(), strict=True):
             found = slots(html or "")
-            stream = "\n".join(s + "+" * again for s, again in fold([s for s, _ in found]))
-            for s, text in found:
-                total[host, stream, s] += len(text)
-        rows = [(*key, n) for key, n in total.items()]
-        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate([pa.string()] * 3 + [pa.int64()])], ["host", "stream", "slot", "chars"])
+            items = fold([s for s, _ in found])
+            stream = _hash(*(slot + "+" * again for slot, again, _ in items))
+            texts = [_hash(*block) for block in found]
+            for place, (slot, again, members) in enumerate(items):
+                for k, i in [*enumerate(members), *enumerate(members, -len(members))]:
+                    low, high, n = seen.get(key := (host, stream, place, slot, "+" * again, k), (texts[i], texts[i], 0))
+                    seen[key] = min(low, texts[i]), max(high, texts[i]), n + 1
+        rows = [(*key, *value) for key, value in seen.items()]
+        kinds = [pa.string(), pa.int64(), pa.int32(), pa.string(), pa.string(), pa.int32(), pa.int64(), pa.int64(), pa.int64()]
+        yield pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], k) for i, k in enumerate(kinds)], ["host", "stream", "place", "slot", "mark", "nth", "low", "high", "pages"])
 
 
 def _infer(table: pa.Table) -> pa.Table:
-    chars: dict[str, int] = defaultdict(int)
-    for slot, n in zip(table.column("slot").to_pylist(), table.column("chars").to_pylist(), strict=True):
-        chars[slot] += n
-    wrapper: list[tuple[str, str]] | None = None
-    for stream in sorted(set(table.column("stream").to_pylist()), key=lambda s: (-len(s), s)):
-        items = [(line.rstrip("+"), "+" if line.endswith("+") else "") for line in stream.split("\n")]
-        wrapper = items if wrapper is None else merge(wrapper, items)
-    host = table.column("host")[0].as_py()
-    return pa.table({"host": [host], "wrapper": [" ".join(s + mark for s, mark in wrapper)], "article": pa.array([article_slots(wrapper, chars)], pa.list_(pa.string()))})
+    streams: dict[int, list[Field]] = defaultdict(list)
+    columns = (table.column(name).to_pylist() for name in ("stream", "place", "slot", "mark", "nth", "low", "high", "pages"))
+    for stream, place, slot, mark, nth, *text in sorted(zip(*columns, strict=True)):
+        if place == len(streams[stream]):
+            streams[stream].append(Field(slot, mark, {}))
+        streams[stream][place].texts[nth] = tuple(text)
+    wrapper: list[Field] = []
+    for i, (_, stream) in enumerate(sorted(streams.items(), key=lambda x: (-len(x[1]), x[0]))):
+        wrapper = merge(wrapper, stream) if i else stream
+    template = sorted({low for x in wrapper for low, high, pages in x.texts.values() if low == high and pages > 1})
+    return pa.table({"host": table.column("host")[:1], "wrapper": [" ".join(x.slot + x.mark for x in wrapper)], "template": pa.array([template], pa.list_(pa.int64()))})
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """(host, wrapper, article): the regular expression of text slots of each host, from all its pages.
+    """(host, wrapper, template): the regular expression of text slots of each host, from all its pages, and hashes of its fixed texts.
 
     pages needs host and html. Pages are reduced to their distinct streams before they meet,
     so a host's share of the pages does not matter, only how many layouts it has.
     """
-    streams = pages.select("host", "html").mapInArrow(_streams, _STREAMS)
-    streams = streams.groupBy("host", "stream", "slot").agg(F.sum("chars").alias("chars"))
-    return streams.groupBy("host").applyInArrow(_infer, "host string, wrapper string, article array<string>")
+    streams = pages.select("host", "html").mapInArrow(_streams, _STREAMS).groupBy("host", "stream", "place", "slot", "mark", "nth")
+    streams = streams.agg(F.min("low").alias("low"), F.max("high").alias("high"), F.sum("pages").alias("pages"))
+    return streams.groupBy("host").applyInArrow(_infer, "host string, wrapper string, template array<long>")
 
 
 def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         texts = []
-        for html, article in zip(batch.column("html").to_pylist(), batch.column("article").to_pylist(), strict=True):
-            wanted = set(article or ())
-            texts.append("\n\n".join(text for slot, text in slots(html or "") if slot in wanted))
+        for html, template in zip(batch.column("html").to_pylist(), batch.column("template").to_pylist(), strict=True):
+            found = slots(html or "")
+            texts.append("\n\n".join(found[i][1] for i in article_places(found, set(template or ()))))
         yield pa.RecordBatch.from_arrays([batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())], ["page_id", "url", "text"])
 
 
@@ -194,8 +239,8 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     host = F.lower(F.coalesce(F.regexp_extract("url", r"^[a-zA-Z][\w+.-]*://(?:[^/?#@]*@)?([^/?#:]+)", 1), F.lit("")))
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"), host.alias("host"))
-    found = saved(infer_wrappers(pages).select("host", "article"), "wrappers")
-    return pages.join(found, "host", "left").select("page_id", "url", "html", "article").mapInArrow(_read, "page_id long, url string, text string")
+    found = saved(infer_wrappers(pages).select("host", "template"), "wrappers")
+    return pages.join(found, "host", "left").select("page_id", "url", "html", "template").mapInArrow(_read, "page_id long, url string, text string")
 
 
 def page_main_text(spark: SparkSession, tables_dir: str) -> DataFrame:
