@@ -45,19 +45,22 @@ def _seeds(words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return H.mix(H.range_hash(words, start[order], end[order])), start[order]
 
 
-def _positions(keys: np.ndarray, words: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Every match of a text's runs of 1 to SEED words with the sorted seeds: (index of the seed, first word)."""
+def _positions(keys: np.ndarray, words: np.ndarray, rows: np.ndarray, single: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Every match of a text's seeds with the sorted keys: (index of the key, first word); with `single` also of its single words."""
     seed, start = _seeds(words, rows)
+    if single:
+        more = np.flatnonzero(np.repeat(np.diff(rows) >= SEED, np.diff(rows)))  # a shorter text is a seed already
+        seed, start = np.append(seed, H.mix(H.range_hash(words, more, more + 1))), np.append(start, more)
     at = np.minimum(np.searchsorted(keys, seed), len(keys) - 1)
     hit = keys[at] == seed
     return at[hit], start[hit]
 
 
-def _frequencies(keys) -> Callable:
+def _frequencies(keys, single: bool) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(len(keys.value), np.int64)
         for batch in H.slices(batches):
-            total += np.bincount(_positions(keys.value, *_terms(batch.column("text")))[0], minlength=len(total))
+            total += np.bincount(_positions(keys.value, *_terms(batch.column("text")), single)[0], minlength=len(total))
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["seed", "n"])
 
@@ -109,7 +112,7 @@ def _matches(column: pa.Array, index: tuple, least: float) -> list[np.ndarray]:
     """Row, item, score, first and last word of each place where a text holds an item."""
     keys, owners, places, bounds, item_words, item_rows, item_ids = index
     words, rows = _terms(column)
-    seed, start = _positions(keys, words, rows)
+    seed, start = _positions(keys, words, rows, bool((np.diff(item_rows) == 1).any()))
     count = bounds[seed + 1] - bounds[seed]
     at = np.repeat(bounds[seed] - np.cumsum(count) + count, count) + np.arange(count.sum())
     item, shift = owners[at], places[at]
@@ -185,7 +188,7 @@ def _indexes(docs: DataFrame, benchmark: DataFrame, least: float) -> Iterator[ob
         if not len(seed):
             continue
         keys, at = np.unique(seed, return_inverse=True)
-        counted = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_frequencies(spark.sparkContext.broadcast(keys)), "seed long, n long")
+        counted = docs.select(F.col("text").cast("string").alias("text")).mapInArrow(_frequencies(spark.sparkContext.broadcast(keys), bool((np.diff(rows) == 1).any())), "seed long, n long")
         often = np.zeros(len(keys), np.int64)
         for r in counted.groupBy("seed").agg(F.sum("n").alias("n")).collect():  # at most one row for each seed of the block
             often[r.seed] = r.n
