@@ -110,7 +110,7 @@ def _calibrated(model: LanguageModel, texts: list, answers: np.ndarray) -> Langu
     As in Platt's scaling the right answer counts as a little less than certain; else texts that
     are all told apart would ask for boundless sharpness.
     """
-    scores = np.array([s @ model.weights[b] for b, s in texts]) + model.bias
+    scores = np.array([s @ model.weights[b] for b, s in texts], np.float64) + model.bias
     sure = (len(texts) + 1) / (len(texts) + 2)
 
     def likelihood(sharpness: float) -> float:
