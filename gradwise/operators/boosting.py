@@ -137,7 +137,7 @@ class BoostedModel:
         return n
 
     def tree_sql(self, t: int) -> str:
-        return route_sql(self.trees[t], lambda n: dlit(n["value"]))
+        return route_sql(self.trees[t], lambda n: dlit(n["value"]), categories=self.categories)
 
     def margin_sql(self, limit: int | None = None) -> str:
         parts = [dlit(self.base_margin)] + [self.tree_sql(t) for t in range(self.n_trees(limit))]
@@ -247,7 +247,7 @@ def bin_column(feature: str, edges: Mapping, cats: Mapping) -> Column:
     e = edges.get(feature) or []
     inner = list(e[1:-1])
     if len(inner) <= 32:
-        return F.coalesce(F.expr(count_below_sql(f"CAST({x} AS DOUBLE)", inner)), F.lit(-1))
+        return F.coalesce(F.expr(count_below_sql(f"nanvl(CAST({x} AS DOUBLE), NULL)", inner)), F.lit(-1))
     v = F.col(feature).cast("double")
     return F.coalesce(count_below_search(F.when(~F.isnan(v), v), inner), F.lit(-1))
 
@@ -513,7 +513,7 @@ def _grow(frame: DataFrame, features, cats, edges, g: Column, h: Column, feats,
             wanted = [0]
         else:
             wanted = [l if nodes[l]["N"] <= nodes[r]["N"] else r for _, l, r in pairs]
-        node_col = F.expr(route_sql(nodes, lambda n: str(n["node_id"])))
+        node_col = F.expr(route_sql(nodes, lambda n: str(n["node_id"]), categories=cats))
         got = _histograms(frame, node_col, g, h, feats, wanted, sample, len(features))
         level = {nid: _to_dense(got.get(nid, {}), feats, features, cats, edges) for nid in wanted}
         for parent, l, r in pairs:

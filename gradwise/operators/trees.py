@@ -15,7 +15,7 @@ so deep trees never overflow a heap numbering.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,24 +31,35 @@ def _q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def route_sql(nodes: dict[int, dict], leaf_sql, node_id: int = 0) -> str:
+def route_sql(nodes: dict[int, dict], leaf_sql, node_id: int = 0, categories: Mapping[str, Sequence] | None = None) -> str:
     """SQL text that walks a row from ``node_id`` to a leaf and yields
-    ``leaf_sql(leaf)``. Missing feature values go to the side stored in
-    ``missing_left`` (right when absent); categorical nodes send the values in
-    ``left_categories`` left."""
+    ``leaf_sql(leaf)``. Missing values, NaN and categories outside ``categories``
+    (the known ones of each category feature) go to the side stored in
+    ``missing_left`` (default right)."""
     node = nodes[node_id]
     if node.get("feature") is None:
         return leaf_sql(node)
     x = _q(node["feature"])
-    left = route_sql(nodes, leaf_sql, node["left_id"])
-    right = route_sql(nodes, leaf_sql, node["right_id"])
+    missing_left = bool(node.get("missing_left"))
     if node.get("left_categories") is not None:
-        cats = node["left_categories"]
-        cond = f"{x} IN ({', '.join(repr(c) if isinstance(c, str) else str(c) for c in cats)})" if cats else "FALSE"
+        side = set(node["left_categories"])
+        if missing_left and categories:  # all but the right side's categories go left
+            side = set(categories[node["feature"]]) - side
+        listed = f"{x} IN ({', '.join(map(_text, sorted(side)))})" if side else "FALSE"
+        left = f"({x} IS NULL OR {'NOT ' if categories else ''}{listed})" if missing_left else listed
     else:
-        cond = f"{x} <= {dlit(node['threshold'])}"
-    miss = left if node.get("missing_left") else right
-    return f"(CASE WHEN {x} IS NULL THEN {miss} WHEN {cond} THEN {left} ELSE {right} END)"
+        left = f"{x} <= {dlit(node['threshold'])}"
+        if missing_left:
+            left = f"({left} OR {x} IS NULL OR isnan({x}))"
+    sides = [route_sql(nodes, leaf_sql, node[child], categories) for child in ("left_id", "right_id")]
+    return f"(CASE WHEN {left} THEN {sides[0]} ELSE {sides[1]} END)"
+
+
+def _text(value) -> str:
+    """A category as an SQL literal."""
+    if not isinstance(value, str):
+        return str(value)
+    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def route(nodes: dict[int, dict], leaf_sql=lambda n: str(n["node_id"])) -> Column:

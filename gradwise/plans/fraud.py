@@ -185,9 +185,7 @@ def isolation_forest_fit(spark: SparkSession, root: str) -> DataFrame:
 def shapley_values(spark: SparkSession, root: str) -> DataFrame:
     """Exact path-dependent Shapley values of the booster's margin per month-7 application and feature."""
     model = booster(spark, root)
-    rows = month7(spark, root).select("application_id", *model.features)
-    return rows.mapInPandas(explain.attribution_batches(explain.model_payload(model), "application_id"),
-                            "application_id bigint, feature string, value string, phi double")
+    return explain.attributions(month7(spark, root), model, "application_id")
 
 
 def attribution_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -212,9 +210,7 @@ def reason_codes(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
 
     blocked = predict_ensemble(spark, root).where(F.col("probability") > BLOCK_THRESHOLD).select("application_id")
     model = booster(spark, root)
-    rows = month7(spark, root).join(blocked, "application_id", "left_semi").select("application_id", *model.features)
-    phi = rows.mapInPandas(explain.attribution_batches(explain.model_payload(model), "application_id"),
-                           "application_id bigint, feature string, value string, phi double")
+    phi = explain.attributions(month7(spark, root).join(blocked, "application_id", "left_semi"), model, "application_id")
     w = Window.partitionBy("application_id").orderBy(F.abs("phi").desc(), F.col("feature"))
     return phi.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= k).select(
         "application_id", "position", "feature", "value", "phi")

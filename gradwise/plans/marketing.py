@@ -186,8 +186,7 @@ def segment_drivers(spark: SparkSession, root: str) -> DataFrame:
     model, _, _ = response_model(spark, root)
     test = labelled_contacts(spark, root).where(F.col("dataset") == "test").select("contact_id", *model.features)
     edges = binning.quantile_edges(test, CONTACT_NUMERIC, 10)
-    phi = test.mapInPandas(explain.attribution_batches(explain.model_payload(model), "contact_id"),
-                           "contact_id bigint, feature string, value string, phi double")
+    phi = explain.attributions(test, model, "contact_id")
     segment = F.lit(None).cast("string")
     for c in CONTACT_NUMERIC:
         segment = F.when(F.col("feature") == c, binning.bin_of("value", edges[c]).cast("string")).otherwise(segment)

@@ -73,10 +73,9 @@ def test_shapley_values_add_up_to_the_margin(spark, data_dir):
     model = boosting.fit(rows, APPLICATION_FEATURES, "fraud_bool", BoostParams(rounds=4, max_depth=3),
                          categorical=APPLICATION_CATEGORIES, weight="proposed_credit_limit")
     sample = rows.where(F.col("month") == 7).select("application_id", *model.features)
-    phi = sample.mapInPandas(explain.attribution_batches(explain.model_payload(model), "application_id"),
-                             "application_id bigint, feature string, value string, phi double")
+    phi = explain.attributions(sample, model, "application_id")
     sums = {r[0]: r[1] for r in phi.groupBy("application_id").agg(F.sum("phi")).collect()}
-    base = model.base_margin + sum(explain.expected_value(t) for t in model.trees)
+    base = explain.expected_margin(model)
     margins = {r[0]: r[1] for r in sample.select("application_id", model.margin()).collect()}
     assert margins and all(abs(sums[k] + base - m) < 1e-6 for k, m in margins.items())
     used = {n["feature"] for t in model.trees for n in t.values() if n.get("feature")}
