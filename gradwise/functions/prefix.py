@@ -1,42 +1,20 @@
 """Distributed running totals over a global order.
 
-A window ordered over a whole table (or a whole group) runs in a single task.
-Here the order is cut into buckets at splitter keys sampled from the data; each
-bucket's window runs in its own task, and each bucket adds the totals of the
-buckets before it (a small table of one row per bucket). Equal keys always land
-in the same bucket, and the splitters are literals, so the bucket of a row does
-not depend on partitioning.
+A window ordered over a whole table (or a whole group) runs in a single task. Here the rows
+are range-partitioned on the order, every range runs its own window, and each adds the totals
+of the ranges before it, a table with one row per range and group. Rows with equal keys share
+a range. The ranges are written once, so both sides see the same ones after any retry.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_ROWS_PER_BUCKET = 2_000_000
-
-
-def _before(keys: Sequence[tuple[str, bool]], split: Sequence) -> Column:
-    """Row key strictly before the splitter, lexicographically."""
-    expr = F.lit(False)
-    for (name, asc), value in reversed(list(zip(keys, split))):
-        c = F.col(name)
-        lt = (c < F.lit(value)) if asc else (c > F.lit(value))
-        eq = c == F.lit(value)
-        expr = lt | (eq & expr)
-    return expr
-
-
-def _bucket_expr(keys: Sequence[tuple[str, bool]], splitters: list[tuple]) -> Column:
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(_before(keys, splitters[mid]), build(lo, mid)).otherwise(build(mid + 1, hi))
-
-    return build(0, len(splitters))
+from gradwise.session import cut_lineage
 
 
 def running_totals(
@@ -45,49 +23,27 @@ def running_totals(
     sums: Mapping[str, Column],
     group: Sequence[str] = (),
     include_current: bool = True,
-    rows_per_bucket: int = _ROWS_PER_BUCKET,
 ) -> DataFrame:
     """Adds, for each name in ``sums``, the running total of that column in
     ``order`` (a list of (column, ascending)) within ``group``.
 
-    ``include_current`` True gives totals up to and including the row; False
-    gives totals of the rows strictly before it. The order must be total within
-    a group (callers add a unique key as the last order column).
+    Nulls come first in ascending and last in descending order; a null group is a group.
+    ``include_current`` True gives totals up to and including the row; False gives totals of
+    the rows strictly before it. The order must be total within a group (callers add a unique
+    key as the last order column).
     """
     group = list(group)
-    base = df.select("*", *[c.alias(f"__v_{n}") for n, c in sums.items()])
-    n = base.count()
-    n_buckets = max(1, -(-n // rows_per_bucket))
-    if n_buckets > 1:
-        frac = min(1.0, 40.0 * n_buckets / max(n, 1))
-        sample = sorted(
-            (tuple(r) for r in base.select(*[k for k, _ in order]).sample(False, frac, seed=17).collect()),
-            key=lambda t: tuple((v if asc else _neg(v)) for v, (_, asc) in zip(t, order)),
-        )
-        step = max(1, len(sample) // n_buckets)
-        splitters = sorted(set(sample[step::step]), key=lambda t: tuple((v if asc else _neg(v)) for v, (_, asc) in zip(t, order)))
-        base = base.withColumn("__bucket", _bucket_expr(order, splitters))
-    else:
-        base = base.withColumn("__bucket", F.lit(0))
-
     ordering = [F.col(k).asc() if asc else F.col(k).desc() for k, asc in order]
-    frame = (Window.unboundedPreceding, Window.currentRow if include_current else -1)
-    w_in = Window.partitionBy(*group, "__bucket").orderBy(*ordering).rowsBetween(*frame)
-    out = base.select("*", *[F.coalesce(F.sum(f"__v_{k}").over(w_in), F.lit(0)).alias(f"__in_{k}") for k in sums])
-    if n_buckets == 1:
-        return out.select(*df.columns, *[F.col(f"__in_{k}").alias(k) for k in sums])
-
-    totals = base.groupBy(*group, "__bucket").agg(*[F.sum(f"__v_{k}").alias(f"__t_{k}") for k in sums])
-    w_b = Window.partitionBy(*group).orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        *group, "__bucket", *[F.coalesce(F.sum(f"__t_{k}").over(w_b), F.lit(0)).alias(f"__o_{k}") for k in sums]
-    )
-    # one row per (group, bucket); AQE broadcasts it when its measured size allows
-    joined = out.join(offsets, [*group, "__bucket"], "left")
-    return joined.select(*df.columns, *[(F.col(f"__in_{k}") + F.col(f"__o_{k}")).alias(k) for k in sums])
-
-
-def _neg(v):
-    if isinstance(v, (int, float)):
-        return -v
-    raise TypeError("descending order keys must be numeric")
+    rows = df.select("*", *[c.alias(f"__v_{n}") for n, c in sums.items()])
+    ranges = cut_lineage(rows.repartitionByRange(*group, *ordering).withColumn("__range", F.spark_partition_id()))
+
+    totals = ranges.groupBy(*[F.col(g).alias(f"__g_{g}") for g in group], F.col("__range").alias("__at")).agg(
+        *[F.sum(f"__v_{n}").alias(f"__t_{n}") for n in sums])
+    earlier = Window.partitionBy(*[f"__g_{g}" for g in group]).orderBy("__at").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select("*", *[F.coalesce(F.sum(f"__t_{n}").over(earlier), F.lit(0)).alias(f"__o_{n}") for n in sums])
+
+    within = Window.partitionBy(*group, "__range").orderBy(*ordering).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow if include_current else -1)
+    inside = ranges.select("*", *[F.coalesce(F.sum(f"__v_{n}").over(within), F.lit(0)).alias(f"__in_{n}") for n in sums])
+    same = reduce(lambda a, b: a & b, [F.col(g).eqNullSafe(F.col(f"__g_{g}")) for g in group], F.col("__range") == F.col("__at"))
+    return inside.join(offsets, same).select(*df.columns, *[(F.col(f"__in_{n}") + F.col(f"__o_{n}")).alias(n) for n in sums])

@@ -2,38 +2,34 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The shared checkpoint folder the cluster names, or None when unset."""
-    d = spark.sparkContext.getCheckpointDir()
-    if d:
-        return d
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    return conf or None
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The checkpoint folder, by default that of spark.checkpoint.dir, which all executors share.
 
+    Only a session that runs on one machine may leave it unset; it then gets a temporary folder.
+    """
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        folder = spark.conf.get("spark.checkpoint.dir", None)
+        if not folder:
+            if not context.master.startswith("local[") and context.master != "local":
+                raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+            folder = tempfile.mkdtemp(prefix="gradwise-")
+        context.setCheckpointDir(folder)
+    return context.getCheckpointDir()
 
-def shared_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for this run under the cluster's shared storage.
 
-    Uses the checkpoint folder when set, else the SQL warehouse folder, which a
-    cluster points at shared storage. Each call gets a new unique sub-folder.
-    """
-    base = checkpoint_dir(spark) or spark.conf.get("spark.sql.warehouse.dir")
-    base = base.rstrip("/")
-    return f"{base}/gradwise/{purpose}/{uuid.uuid4().hex}"
+def shared_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder for this run under the cluster's shared storage; each call gets a new one."""
+    return f"{checkpoint_dir(spark).rstrip('/')}/gradwise/{purpose}/{uuid.uuid4().hex}"
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint when a checkpoint folder is configured.
-
-    Without one the frame is returned as it is (cached by the caller), so lost
-    blocks are recomputed from lineage instead of read back.
-    """
-    spark = df.sparkSession
-    if checkpoint_dir(spark):
-        return df.checkpoint(eager=True)
-    return df
+    """``df`` written as a reliable checkpoint: later jobs, and retries after a lost executor, read the same rows."""
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
