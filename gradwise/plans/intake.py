@@ -3,9 +3,11 @@ scans of it, and parsing of JSON scoring requests."""
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from gradwise.session import shared_dir
+from gradwise.session import shared_dir, storage_root
 from gradwise.sources import ingest
 from gradwise.sources.tables import read_table
 
@@ -14,18 +16,25 @@ INGEST_COLUMNS = ["application_id", "applied_at", "ingested_at", "month", "devic
                   "proposed_credit_limit", "credit_risk_score"]
 
 
+def application_table(spark: SparkSession, root: str) -> str:
+    """Folder of the clean table that belongs to the raw tables in ``root``, brought up to date."""
+    source = f"{root.rstrip('/')}/applications.parquet"
+    name = hashlib.sha256(source.encode()).hexdigest()[:16]
+    target = f"{storage_root(spark)}/applications/{name}"
+    ingest.refresh_applications(spark, source, target)
+    return target
+
+
 def ingest_applications(spark: SparkSession, root: str) -> DataFrame:
-    """Validated current applications, written partitioned by month to shared storage."""
-    target = shared_dir(spark, "applications")
-    clean = ingest.ingest_applications(spark, f"{root.rstrip('/')}/applications.parquet", target)
-    return clean.select(*INGEST_COLUMNS)
+    """Validated current applications, kept partitioned by month in shared storage."""
+    return ingest.read_months(spark, application_table(spark, root), 0, 7).select(*INGEST_COLUMNS)
 
 
 def scan_application_months(spark: SparkSession, root: str, start: int = 5, end: int = 7) -> DataFrame:
-    """Current applications of months start..end read from the partitioned table."""
-    target = shared_dir(spark, "applications")
-    ingest.ingest_applications(spark, f"{root.rstrip('/')}/applications.parquet", target)
-    return ingest.read_months(spark, target, start, end).select(
+    """Current applications of months start..end read from the partitioned table.
+
+    Nothing is written unless the raw table has changed since the last load."""
+    return ingest.read_months(spark, application_table(spark, root), start, end).select(
         "application_id", "month", "fraud_bool", "proposed_credit_limit")
 
 

@@ -24,6 +24,12 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def storage_root(spark: SparkSession) -> str:
+    """Where lasting tables lie: the folder named by spark.checkpoint.dir, the same for every
+    session, or else this session's checkpoint folder."""
+    return f"{(spark.conf.get('spark.checkpoint.dir', None) or checkpoint_dir(spark)).rstrip('/')}/gradwise"
+
+
 def shared_dir(spark: SparkSession, purpose: str) -> str:
     """A fresh folder for this run under the cluster's shared storage; each call gets a new one."""
     return f"{checkpoint_dir(spark).rstrip('/')}/gradwise/{purpose}/{uuid.uuid4().hex}"

@@ -39,13 +39,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
-def table_version(spark: SparkSession, root: str, name: str) -> tuple:
-    """Changes when the files of a table do; models kept for a session are tied to it."""
-    files = read_table(spark, root, name).select("_metadata.file_path", "_metadata.file_modification_time")
+def file_version(table: DataFrame) -> tuple:
+    """Changes when the files of a table do."""
+    files = table.select("_metadata.file_path", "_metadata.file_modification_time")
     seen = files.agg(F.count("*"), F.max("file_modification_time"), F.min("file_path"), F.max("file_path"))
     return tuple(seen.first())
 
 
+def table_version(spark: SparkSession, root: str, name: str) -> tuple:
+    """Version of a table's files; models kept for a session are tied to it."""
+    return file_version(read_table(spark, root, name))
+
+
 def latest_by(df: DataFrame, key: str, version: str) -> DataFrame:
     """Per key, the row with the greatest ``version``; rows equal in both are copies.
 

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from gradwise.plans import intake
+from gradwise.sources import ingest
 from gradwise.sources.tables import read_table
 from oracle import assert_same
 
@@ -27,6 +28,34 @@ def test_scan_prunes_partitions(spark, data_dir):
     assert {r["month"] for r in df.select("month").distinct().collect()} <= {6}
 
 
+def _files(folder):
+    return {str(p) for p in folder.rglob("*.parquet")}
+
+
+def test_only_changed_months_are_replaced(spark, data_dir, tmp_path):
+    raw = spark.read.parquet(os.path.join(data_dir, "sf0.001", "applications.parquet"))
+    source, target = str(tmp_path / "raw"), tmp_path / "table"
+    scan = lambda a, b: ingest.read_months(spark, str(target), a, b)
+    raw.write.parquet(source)
+    assert ingest.refresh_applications(spark, source, str(target)) == list(range(8))
+    before, files = {tuple(r) for r in scan(0, 7).collect()}, _files(target)
+    assert ingest.refresh_applications(spark, source, str(target)) == []
+    assert _files(target) == files  # neither a rerun nor a scan writes
+
+    # made up for the test: a later version of one application of month 3, and one whose month is wrong
+    newer = raw.where("month = 3").limit(1).selectExpr("* except (ingested_at, proposed_credit_limit)", "ingested_at + interval 1 year as ingested_at", "123456L as proposed_credit_limit")
+    newer.unionByName(newer.selectExpr("* except (month, application_id)", "9 as month", "-1L as application_id")).select(raw.columns).write.mode("append").parquet(source)
+    assert ingest.refresh_applications(spark, source, str(target)) == [3]
+    after = {tuple(r) for r in scan(0, 7).collect()}
+    assert len(after) == len(before) and len(after - before) == 1
+    assert scan(3, 3).where("proposed_credit_limit = 123456").count() == 1
+    assert {r.reason for r in spark.read.parquet(f"{target}/quarantine").collect()} == {"month outside 0..7"}
+
+    raw.where("month < 6").write.parquet(str(tmp_path / "fewer"))
+    assert ingest.refresh_applications(spark, str(tmp_path / "fewer"), str(target)) == [3, 6, 7]
+    assert scan(6, 7).count() == 0 and scan(0, 5).count() == len([r for r in before if r[-1] < 6])
+
+
 def _num(v, kind):
     if v is None or isinstance(v, (bool, dict, list)):
         return None
