@@ -11,13 +11,15 @@ simply absent.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-
-# Relative weight below which an exponential average ignores older rows.
-EMA_TOLERANCE = 1e-18
+from pyspark.sql import types as T
 
 
 def series_window(by: str = "symbol", order: str = "date") -> Window:
@@ -69,41 +71,45 @@ def rolling_zscore(c: str, n: int, by: str = "symbol", order: str = "date") -> C
     return F.when(F.count(x).over(w) == n, z)
 
 
-def ema_frame(span: float, tolerance: float = EMA_TOLERANCE) -> int:
-    """Rows of history an exponential average of ``span`` needs before older
-    rows weigh less than ``tolerance``."""
-    a = 2.0 / (span + 1.0)
-    if a >= 1.0:
-        return 0
-    return int(math.ceil(math.log(tolerance) / math.log(1.0 - a)))
+def _ema(x: np.ndarray, span: float) -> np.ndarray:
+    return pd.Series(x).ewm(span=span, adjust=False, ignore_na=True).mean().to_numpy()
+
+
+def _along_series(df: DataFrame, names: Sequence[str], values: Callable[[np.ndarray], Sequence[np.ndarray]], price: str,
+                  by: str, order: str) -> DataFrame:
+    """Adds columns that ``values`` computes from a series' prices in order. A recurrence needs
+    the row before it, so each series passes through one task once, as Arrow columns."""
+    kept = [c for c in df.columns if c not in names]
+
+    def run(series: pa.Table) -> pa.Table:
+        series = series.take(pc.sort_indices(series, sort_keys=[(order, "ascending")]))
+        prices = series.column(price).cast(pa.float64()).to_numpy(zero_copy_only=False)
+        for name, column in zip(names, values(prices), strict=True):
+            series = series.append_column(name, pa.array(column, from_pandas=True))
+        return series
 
+    rows = df.select(*kept)
+    schema = T.StructType([*rows.schema, *(T.StructField(n, T.DoubleType()) for n in names)])
+    return rows.groupBy(by).applyInArrow(run, schema)
 
-def ema(c: str, span: float, by: str = "symbol", order: str = "date", tolerance: float = EMA_TOLERANCE) -> Column:
-    """e[0] = x[0], e[t] = (1 - a) e[t-1] + a x[t] with a = 2 / (span + 1).
 
-    The recursion is folded over the trailing frame that still carries weight:
-    within the first ``ema_frame(span)`` rows the fold starts at the series'
-    first value and is exact; later it starts ``ema_frame`` rows back, where
-    the neglected history weighs less than ``tolerance``. The fold runs in the
-    JVM as a higher-order array function over a bounded window frame.
-    Nulls in ``c`` are skipped, so drop missing prices first.
+def with_ema(df: DataFrame, price: str, span: float, name: str = "ema", by: str = "symbol", order: str = "date") -> DataFrame:
+    """Adds e[0] = x[0], e[t] = (1 - a) e[t-1] + a x[t] with a = 2 / (span + 1) over each series.
+
+    A missing price repeats the average before it; there is none before the first price.
     """
-    a = 2.0 / (span + 1.0)
-    L = ema_frame(span, tolerance)
-    w = series_window(by, order).rowsBetween(-L, 0)
-    hist = F.collect_list(F.col(c).cast("double")).over(w)
-    return F.aggregate(
-        F.slice(hist, 2, L + 1),
-        F.element_at(hist, 1),
-        lambda acc, x: acc * F.lit(1.0 - a) + x * F.lit(a),
-    )
+    return _along_series(df, [name], lambda x: [_ema(x, span)], price, by, order)
 
 
 def with_macd(df: DataFrame, price: str = "close", fast: int = 12, slow: int = 26, signal: int = 9,
               by: str = "symbol", order: str = "date") -> DataFrame:
     """Adds macd_line = ema_fast - ema_slow and macd_hist = line - ema_signal(line)."""
-    lined = df.withColumn("macd_line", ema(price, fast, by, order) - ema(price, slow, by, order))
-    return lined.withColumn("macd_hist", F.col("macd_line") - ema("macd_line", signal, by, order))
+
+    def values(x: np.ndarray) -> list[np.ndarray]:
+        line = _ema(x, fast) - _ema(x, slow)
+        return [line, line - _ema(line, signal)]
+
+    return _along_series(df, ["macd_line", "macd_hist"], values, price, by, order)
 
 
 def running_product(c: Column, by: str = "symbol", order: str = "date") -> Column:

@@ -96,7 +96,7 @@ def rolling_zscore(spark: SparkSession, root: str) -> DataFrame:
 def exponential_average(spark: SparkSession, root: str, span: float = 26) -> DataFrame:
     """Exponential moving average of each symbol's close, started at the first close."""
     b = clean_bars(read_table(spark, root, "daily_bars"))
-    return b.select("symbol", "date", ts.ema("close", span).alias("ema"))
+    return ts.with_ema(b.select("symbol", "date", "close"), "close", span).select("symbol", "date", "ema")
 
 
 def macd_histogram(spark: SparkSession, root: str) -> DataFrame:

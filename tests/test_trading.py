@@ -1,10 +1,10 @@
-"""Trading jobs against reference SQL, and the exponential average against pandas."""
+"""Trading jobs against reference SQL, and exponential averages against their recurrence."""
 
 import os
 
-import pandas as pd
 import pytest
 
+from gradwise.operators import timeseries as ts
 from gradwise.plans import trading
 from oracle import assert_same
 
@@ -33,13 +33,27 @@ def test_matches_sql(spark, data_dir, scale, job, sql):
     assert_same(job(spark, root), root, sql, digits=6)
 
 
-def test_ema_matches_pandas_recursion(spark):
-    closes = [100.0, 101.5, 99.0, 98.25, 105.0] * 300
-    pdf = pd.DataFrame({"symbol": "AAAA", "date": pd.date_range("2020-01-01", periods=len(closes)).date,
-                        "close": closes})
-    df = spark.createDataFrame(pdf)
-    from gradwise.operators import timeseries as ts
-
-    got = df.select("date", ts.ema("close", 9).alias("e")).orderBy("date").toPandas()["e"].to_numpy()
-    want = pdf["close"].ewm(span=9, adjust=False).mean().to_numpy()
-    assert abs(got - want).max() < 1e-9
+def test_averages_match_the_recurrence_over_a_long_series(spark):
+    def ema(x, span):
+        out = [x[0]]
+        for v in x[1:]:
+            out.append(out[-1] + 2 / (span + 1) * (v - out[-1]))
+        return out
+
+    closes = {s: [100 + ((i * k) % 17) * 0.75 for i in range(3000)] for s, k in (("AAAA", 5), ("BBBB", 11))}
+    rows = [(s, i, x, "kept") for s, xs in closes.items() for i, x in enumerate(xs)]
+    frame = spark.createDataFrame(rows, "symbol string, date int, close double, note string").orderBy("close")
+    got = ts.with_macd(ts.with_ema(frame, "close", 400), "close")
+    assert got.columns == ["symbol", "date", "close", "note", "ema", "macd_line", "macd_hist"]
+    got = {(r.symbol, r.date): r for r in got.collect()}
+    for s, xs in closes.items():
+        line = [a - b for a, b in zip(ema(xs, 12), ema(xs, 26))]
+        hist = [a - b for a, b in zip(line, ema(line, 9))]
+        for i, (e, h) in enumerate(zip(ema(xs, 400), hist)):
+            assert got[s, i].ema == pytest.approx(e, abs=1e-9) and got[s, i].macd_hist == pytest.approx(h, abs=1e-9)
+
+
+def test_average_with_missing_prices(spark):
+    frame = spark.createDataFrame([("A", 1, None), ("A", 2, 4.0), ("A", 3, None), ("A", 4, 8.0)], "symbol string, date int, close double")
+    assert [r.ema for r in ts.with_ema(frame, "close", 3).orderBy("date").collect()] == [None, 4.0, 4.0, 6.0]
+    assert ts.with_ema(frame.limit(0), "close", 3).count() == 0
