@@ -32,17 +32,18 @@ from __future__ import annotations
 
 import json
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Hashable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gradwise.functions.columns import count_below_search, count_below_sql, dlit, sigmoid, unit_hash
 from gradwise.operators.binning import quantile_edges
 from gradwise.operators.trees import route_sql
-from gradwise.session import checkpoint_dir
+from gradwise.session import remove_own, shared_dir
 
 FORMAT_VERSION = 1
 _TIE = 1e-12
@@ -322,39 +323,46 @@ def _better(a: dict, b: dict) -> bool:
     return (a["fidx"], a["rank"], not a["missing_left"]) < (b["fidx"], b["rank"], not b["missing_left"])
 
 
+def _partition_sums(open_nodes: Sequence[int], feats: Sequence[int], width: int) -> Callable:
+    """Adds up (rows, g, h) by node, feature and bin over one partition, a batch at a time."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        places = np.full(max(open_nodes) + 1, -1)
+        places[list(open_nodes)] = np.arange(len(open_nodes))
+        shape = (len(open_nodes), len(feats), width)
+        total = np.zeros((3, math.prod(shape)))
+        for batch in batches:
+            if len(batch):
+                node, g, h = (batch.column(c).to_numpy() for c in ("node", "g", "h"))
+                bins = batch.column("__bins").flatten().to_numpy().reshape(len(batch), -1)[:, feats]
+                at = ((places[node][:, None] * len(feats) + np.arange(len(feats))) * width + bins + 1).ravel()
+                for sums, x in zip(total, (None, g, h), strict=True):
+                    sums += np.bincount(at, None if x is None else np.repeat(x, len(feats)), len(sums))
+        used = np.flatnonzero(total[0])
+        node, f, b = np.unravel_index(used, shape)
+        columns = [np.asarray(open_nodes)[node], np.asarray(feats)[f], b - 1, *total[:, used]]
+        yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, [pa.int32()] * 3 + [pa.float64()] * 3, strict=True)], ["node", "f", "b", "n", "g", "h"])
+
+    return run
+
+
 def _histograms(frame, node_col: Column, g: Column, h: Column, feats: Sequence[int], open_nodes: Sequence[int],
-                extra_filter: Column | None = None, n_features: int | None = None):
-    """Collected histogram: {node: {feature index: (bins, g, h, n)}}."""
+                width: int, extra_filter: Column | None = None):
+    """Collected histogram: {node: {feature index: (bins, g, h, n)}}; ``width`` is the most bins of a feature.
+
+    Each partition sends its sums once, so the shuffle grows with partitions and bins, not with rows."""
     base = frame if extra_filter is None else frame.where(extra_filter)
-    df = base.select(node_col.alias("node"), g.alias("g"), h.alias("h"), "__bins")
-    df = df.where(F.col("node").isin(list(open_nodes)))
-    long = df.select("node", "g", "h", F.posexplode("__bins").alias("f", "b"))
-    if len(feats) < n_features:
-        long = long.where(F.col("f").isin(list(feats)))
-    agg = long.groupBy("node", "f", "b").agg(
-        F.sum("g").alias("g"), F.sum("h").alias("h"), F.count(F.lit(1)).alias("n"))
-    # bounded by nodes x features x bins; Arrow batches keep the transfer columnar
-    tbl = agg.toArrow() if hasattr(agg, "toArrow") else None
-    if tbl is not None:
-        if tbl.num_rows == 0:
-            return {}
-        arr = np.column_stack([tbl.column(c).to_numpy(zero_copy_only=False).astype(float)
-                               for c in ("node", "f", "b", "g", "h", "n")])
-    else:
-        got = agg.collect()
-        if not got:
-            return {}
-        arr = np.array([tuple(r) for r in got], dtype=float)
+    rows = base.select(node_col.cast("int").alias("node"), g.alias("g"), h.alias("h"), "__bins").where(F.col("node").isin(list(open_nodes)))
+    parts = rows.mapInArrow(_partition_sums(open_nodes, feats, width + 1), "node int, f int, b int, n double, g double, h double")
+    # bounded by nodes x features x bins
+    table = parts.groupBy("node", "f", "b").agg(F.sum("g"), F.sum("h"), F.sum("n")).toArrow()
+    arr = np.column_stack([c.to_numpy() for c in table.columns]) if table.num_rows else np.zeros((0, 6))
+    arr = arr[np.lexsort((arr[:, 1], arr[:, 0]))]
     out: dict[int, dict[int, tuple]] = {}
-    order = np.lexsort((arr[:, 1], arr[:, 0]))
-    arr = arr[order]
-    keys = arr[:, 0] * 100000 + arr[:, 1]
-    starts = np.flatnonzero(np.r_[True, keys[1:] != keys[:-1]])
-    ends = np.r_[starts[1:], len(arr)]
-    for a, b in zip(starts, ends):
-        part = arr[a:b]
-        out.setdefault(int(part[0, 0]), {})[int(part[0, 1])] = (
-            part[:, 2].astype(np.int64), part[:, 3], part[:, 4], part[:, 5].astype(np.int64))
+    for part in np.split(arr, np.flatnonzero(np.diff(arr[:, :2], axis=0).any(1)) + 1):
+        if len(part):
+            out.setdefault(int(part[0, 0]), {})[int(part[0, 1])] = (
+                part[:, 2].astype(np.int64), part[:, 3], part[:, 4], part[:, 5].astype(np.int64))
     return out
 
 
@@ -377,8 +385,6 @@ class _Frame:
     """
 
     def __init__(self, df: DataFrame, every: int):
-        from gradwise.session import shared_dir
-
         self.spark = df.sparkSession
         self.base = shared_dir(self.spark, "boosting")
         self.every = max(1, every)
@@ -391,14 +397,6 @@ class _Frame:
         self.written = getattr(self, "written", []) + [path]
         return self.spark.read.parquet(path)
 
-    def _remove(self, paths) -> None:
-        """Deletes snapshot folders this fit wrote itself."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        for p in paths:
-            path = jvm.org.apache.hadoop.fs.Path(p)
-            path.getFileSystem(conf).delete(path, True)
-
     def update(self, margin: Column) -> None:
         old = self.df
         new = old.withColumn("__margin", margin)
@@ -409,7 +407,7 @@ class _Frame:
             # the frame now starts from the newest snapshot; older ones are no longer read
             stale, self.written = self.written[:-1], self.written[-1:]
             old.unpersist(blocking=True)
-            self._remove(stale)
+            remove_own(self.spark, stale)
             self.df = new
             return
         self.df = new.persist()
@@ -417,19 +415,21 @@ class _Frame:
 
     def close(self) -> None:
         self.df.unpersist(blocking=True)
-        self._remove(getattr(self, "written", []))
+        remove_own(self.spark, getattr(self, "written", []))
 
 
 def fit(df: DataFrame, features: Sequence[str], label: str, params: BoostParams, *,
         categorical: Sequence[str] = (), weight: str | Column | None = None, key: str | None = None,
         gradient_fn: Callable[[Column, Column], tuple[Column, Column]] | None = None,
-        base: float | None = None, bins=None, learn_missing: bool = True) -> BoostedModel:
+        base: float | None = None, bins=None, learn_missing: bool = True, watched: DataFrame | None = None,
+        after_round: Callable[[int, DataFrame], bool] | None = None) -> BoostedModel:
     """Fits a boosted tree ensemble.
 
     ``weight`` multiplies g and h (zero-weight rows add nothing). ``key`` seeds
     the per-tree row sample, so samples do not depend on partitioning.
     ``gradient_fn`` replaces the objective's gradients; ``bins`` reuses fitted
-    (edges, categories).
+    (edges, categories). After each round ``after_round(round, scored)`` gets the rows of
+    ``watched`` with the current margin and probability; the fit ends where it returns True.
     """
     p = params
     features = list(features)
@@ -446,6 +446,7 @@ def fit(df: DataFrame, features: Sequence[str], label: str, params: BoostParams,
     binned = rows.withColumn("__bins", F.array(*[bin_column(c, edges, cats) for c in features])).withColumn(
         "__margin", F.lit(float(base)))
     frame = _Frame(binned, p.checkpoint_every)
+    seen = _Frame(watched.withColumn("__margin", F.lit(float(base))), p.checkpoint_every) if after_round else None
     model = BoostedModel(features, cats, edges, p.objective, float(base), [], asdict(p))
     try:
         for r in range(p.rounds):
@@ -463,10 +464,44 @@ def fit(df: DataFrame, features: Sequence[str], label: str, params: BoostParams,
             feats = _feature_sample(len(features), p.colsample_bytree, p.seed, r)
             tree = _grow(frame.df, features, cats, edges, g, h, feats, sample, p, learn_missing)
             model.trees.append(tree)
-            frame.update(F.col("__margin") + F.expr(model.tree_sql(len(model.trees) - 1)))
+            grown = F.col("__margin") + F.expr(model.tree_sql(r))
+            frame.update(grown)
+            if seen:
+                seen.update(grown)
+                scored = seen.df.withColumnRenamed("__margin", "margin")
+                if after_round(r + 1, scored.withColumn("probability", model.link(F.col("margin")))):
+                    break
         return model
     finally:
         frame.close()
+        if seen:
+            seen.close()
+
+
+@dataclass
+class History:
+    """Values measured after every round, and the rule that ends a fit.
+
+    ``measure`` turns the scored rows into named values: any metric of the user's own. With
+    ``stop_on``, the name of a value to be maximised, the fit ends once ``patience`` rounds in
+    a row bring none above the best so far. Pass it to ``fit`` as ``after_round``.
+    """
+
+    measure: Callable[[DataFrame], Mapping[Hashable, float | None]]
+    stop_on: Hashable | None = None
+    patience: int = 20
+    rounds: list[Mapping[Hashable, float | None]] = field(default_factory=list)
+    best_round: int | None = None
+    best_value: float | None = None
+
+    def __call__(self, round_: int, scored: DataFrame) -> bool:
+        self.rounds.append(self.measure(scored))
+        if self.stop_on is None:
+            return False
+        value = self.rounds[-1][self.stop_on]
+        if value is not None and (self.best_value is None or value > self.best_value):
+            self.best_round, self.best_value = round_, value
+        return round_ - (self.best_round or 0) >= self.patience
 
 
 def _nbins(name: str, cats: Mapping, edges: Mapping) -> int:
@@ -514,7 +549,8 @@ def _grow(frame: DataFrame, features, cats, edges, g: Column, h: Column, feats,
         else:
             wanted = [l if nodes[l]["N"] <= nodes[r]["N"] else r for _, l, r in pairs]
         node_col = F.expr(route_sql(nodes, lambda n: str(n["node_id"]), categories=cats))
-        got = _histograms(frame, node_col, g, h, feats, wanted, sample, len(features))
+        width = max(_nbins(features[f], cats, edges) for f in feats)
+        got = _histograms(frame, node_col, g, h, feats, wanted, width, sample)
         level = {nid: _to_dense(got.get(nid, {}), feats, features, cats, edges) for nid in wanted}
         for parent, l, r in pairs:
             small, big = (l, r) if l in level else (r, l)

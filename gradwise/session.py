@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,6 +36,14 @@ def shared_dir(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/gradwise/{purpose}/{uuid.uuid4().hex}"
 
 
+def remove_own(spark: SparkSession, folders: Iterable[str]) -> None:
+    """Deletes folders that the caller itself got from ``shared_dir`` in this run."""
+    jvm, conf = spark.sparkContext._jvm, spark.sparkContext._jsc.hadoopConfiguration()
+    for folder in folders:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(conf).delete(path, True)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """``df`` written as a reliable checkpoint: later jobs, and retries after a lost executor, read the same rows."""
     checkpoint_dir(df.sparkSession)
