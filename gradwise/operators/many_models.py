@@ -17,10 +17,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gradwise.session import shared_dir
+from gradwise.session import remove_own, shared_dir
 
 BINS = 64  # bin 0 holds missing values
 SCORES = 2048  # margin bins for ranking metrics, evenly spaced over -RANGE..RANGE
@@ -40,6 +40,7 @@ class Candidate:
     colsample: float = 1.0
     reg_lambda: float = 1.0
     min_child_weight: float = 1.0
+    positive_weight: float = 1.0  # of positive rows in training
     seed: int = 0
 
 
@@ -53,13 +54,18 @@ class Score:
     negatives: np.ndarray = field(repr=False)
 
     def pr_auc(self) -> float:
-        """Trapezoid area under precision and recall; scores in one bin count as ties."""
+        """Trapezoid area under precision and recall from (recall 0, precision 1); scores in one bin count as ties."""
         hit, miss = np.cumsum(self.positives[::-1]), np.cumsum(self.negatives[::-1])
         if hit[-1] <= 0:
             return 0.0
         seen = hit + miss > 0
         recall, precision = hit[seen] / hit[-1], hit[seen] / (hit + miss)[seen]
-        return float(np.trapezoid(np.append(precision[0], precision), np.append(0.0, recall)))
+        return float(np.trapezoid(np.append(1.0, precision), np.append(0.0, recall)))
+
+    def best_profit(self, revenue: float, cost: float) -> float:
+        """Highest profit of acting on all rows above some margin; each costs, each positive brings revenue."""
+        hit, miss = np.cumsum(self.positives[::-1]), np.cumsum(self.negatives[::-1])
+        return float((revenue * hit - cost * (hit + miss)).max())
 
 
 # ------------------------------------------------------------------ kernels
@@ -242,7 +248,8 @@ def _partial_sums(models: dict[int, Candidate], since: list[dict], grown: dict[i
                 use = np.isin(part, c.train) & sampled_rows(c, key, round_)
                 own, p = bins[use], probability(margins[use, m])
                 features = sampled_features(c, bins.shape[1], round_)
-                sums = histograms(own[:, features], descend(own, levels), w[use] * (p - y[use]), w[use] * p * (1 - p), 2 ** len(levels))
+                weight = w[use] * np.where(y[use] > 0, c.positive_weight, 1.0)
+                sums = histograms(own[:, features], descend(own, levels), weight * (p - y[use]), weight * p * (1 - p), 2 ** len(levels))
                 for f, x in zip(features.tolist(), sums, strict=True):
                     add((m, f), x)
         yield _by_key(total)
@@ -264,14 +271,14 @@ def _combined(models: dict[int, Candidate]) -> Callable:
     return run
 
 
-def _numeric(df: DataFrame, features: Sequence[str], categorical: Sequence[str], label: str) -> list:
-    """Features as doubles; a category becomes its place in the order of positive rates, an unknown one is missing."""
+def _numeric(df: DataFrame, features: Sequence[str], categorical: Sequence[str], order: Column) -> list:
+    """Features as doubles; a category becomes its place by the aggregate ``order``, an unknown one is missing."""
     out = []
     for c in features:
         if c not in categorical:
             out.append(F.col(c).cast("double"))
             continue
-        rates = df.filter(F.col(c).isNotNull()).groupBy(c).agg(F.avg(label).alias("rate")).orderBy("rate", c).limit(BINS).collect()
+        rates = df.filter(F.col(c).isNotNull()).groupBy(c).agg(order.alias("rate")).orderBy("rate", c).limit(BINS).collect()
         if len(rates) >= BINS:
             raise ValueError(f"{c} has {BINS} or more categories; group the rare ones first")
         places = F.create_map(*[F.lit(v) for i, r in enumerate(rates) for v in (r[0], float(i))]) if rates else None
@@ -291,8 +298,10 @@ def fit_many(df: DataFrame, features: Sequence[str], label: str, models: Sequenc
     """
     spark, models = df.sparkSession, dict(enumerate(models))
     df = df.filter(F.col(label).isNotNull() & F.col(part).isNotNull())
-    trained = df.filter(F.col(part).isin(sorted({p for c in models.values() for p in c.train})))
-    columns = _numeric(trained, features, categorical, label)
+    # categories are ordered by the labels that every model may see; without any, as between folds, by frequency
+    shared = set.intersection(*(set(c.train) for c in models.values()))
+    trained = df.filter(F.col(part).isin(sorted(shared or {p for c in models.values() for p in c.train})))
+    columns = _numeric(trained, features, categorical, F.avg(label) if shared else F.count("*"))
     w = F.lit(1.0) if weight is None else F.col(weight).cast("double")
     flat = df.select(F.xxhash64(key).alias("key"), F.col(part).cast("int").alias("part"), F.col(label).cast("double").alias("y"),
                      F.coalesce(w, F.lit(0.0)).alias("w"), *[F.when(~F.isnan(x), x).alias(f"x{i}") for i, x in enumerate(columns)])
@@ -309,6 +318,7 @@ def fit_many(df: DataFrame, features: Sequence[str], label: str, models: Sequenc
     folder = shared_dir(spark, "many_models")
     _prepared(flat, features, edges, np.array(start)).write.parquet(f"{folder}/0")
     state = spark.read.parquet(f"{folder}/0").persist()
+    written = f"{folder}/0"
     since: list[dict] = []
     active = dict(models)
     for r in range(rounds + 1):
@@ -340,7 +350,10 @@ def fit_many(df: DataFrame, features: Sequence[str], label: str, models: Sequenc
             state.mapInArrow(_advance(since), _STATE).write.parquet(f"{folder}/{r + 1}")
             state.unpersist()
             state, since = spark.read.parquet(f"{folder}/{r + 1}").persist(), []
+            remove_own(spark, [written])
+            written = f"{folder}/{r + 1}"
     state.unpersist()
+    remove_own(spark, [folder])
 
 
 def _score(x: np.ndarray) -> Score:

@@ -45,11 +45,15 @@ def accuracy_recall(df: DataFrame, label: str, pred: Column) -> DataFrame:
     )
 
 
-def log_loss(df: DataFrame, label: str, prob: str | Column, eps: float = 1e-15, weight=None) -> DataFrame:
-    p = F.col(prob) if isinstance(prob, str) else prob
+def log_loss_of(label: str | Column, prob: str | Column, eps: float = 1e-15) -> Column:
+    """Negative log-likelihood of one row; probabilities are kept ``eps`` away from 0 and 1."""
+    y, p = (F.col(c) if isinstance(c, str) else c for c in (label, prob))
     p = F.least(F.greatest(p, F.lit(eps)), F.lit(1 - eps))
-    y = F.col(label)
-    loss = -(y * F.log(p) + (1 - y) * F.log(1 - p))
+    return -(y * F.log(p) + (1 - y) * F.log(1 - p))
+
+
+def log_loss(df: DataFrame, label: str, prob: str | Column, eps: float = 1e-15, weight=None) -> DataFrame:
+    loss = log_loss_of(label, prob, eps)
     w = _w(weight)
     return df.agg(F.count(F.lit(1)).alias("rows"), (F.sum(loss * w) / F.sum(w)).alias("log_loss"))
 

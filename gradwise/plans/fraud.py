@@ -10,13 +10,16 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gradwise.operators import boosting, explain, metrics
-from gradwise.operators.boosting import BoostedModel, BoostParams
+from gradwise.operators.boosting import BoostedModel, BoostParams, History
 from gradwise.operators.isolation import Forest, fit_forest
+from gradwise.operators.many_models import Candidate, Score, fit_many
+from gradwise.operators.tuning import best_trial
 from gradwise.plans.common import fraud_rows
 from gradwise.session import shared_dir
 from gradwise.sources.tables import APPLICATION_CATEGORIES, APPLICATION_FEATURES, APPLICATION_NUMERIC, table_version
@@ -64,54 +67,71 @@ def scored_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 FRAUD_PARAMS = BoostParams(objective="logistic", rounds=100, max_depth=4, eta=0.1)
+TRIALS, PATIENCE, WARMUP = 15, 20, 5
+TRIAL_SCHEMA = "trial_id int, params map<string,double>, state string, value double, n_rounds int"
 
 
-def weighted_pr_auc_history(model: BoostedModel, df: DataFrame, label: str, weight: str | None,
-                            datasets: str = "role") -> DataFrame:
-    """(dataset, round, metric, value) of logloss and weighted PR-AUC after every round."""
-    staged = df.select(datasets, F.col(label).alias("__y"),
-                       (F.lit(1.0) if weight is None else F.col(weight).cast("double")).alias("__w"),
-                       F.posexplode(model.staged_margins()).alias("__r", "__m"))
-    staged = staged.withColumn("round", (F.col("__r") + 1).cast("int")).withColumn(
-        "__p", F.lit(1.0) / (F.lit(1.0) + F.exp(-F.col("__m"))))
-    p = F.least(F.greatest(F.col("__p"), F.lit(1e-15)), F.lit(1 - 1e-15))
-    ll = staged.groupBy(F.col(datasets).alias("dataset"), "round").agg(
-        F.avg(-(F.col("__y") * F.log(p) + (1 - F.col("__y")) * F.log(1 - p))).alias("value")).withColumn(
-        "metric", F.lit("logloss"))
-    pr = metrics.pr_auc(staged.withColumnRenamed(datasets, "dataset"), "__y", "__p", "__w", ["dataset", "round"])
-    pr = pr.select("dataset", "round", F.col("pr_auc").alias("value"), F.lit("aucpr").alias("metric"))
-    return ll.unionByName(pr).select("dataset", "round", "metric", "value")
-
-
-def early_stop(history: list[tuple[int, float]], patience: int = 20, limit: int | None = None):
-    """(best_round, best_value, rounds_run) of a maximised metric: stop once
-    ``patience`` rounds pass without a better value."""
-    best_r, best_v = None, -math.inf
-    last = 0
-    for r, v in sorted(history):
-        last = r
-        if v is not None and v > best_v:
-            best_r, best_v = r, v
-        if best_r is not None and r - best_r >= patience:
-            break
-    limit = limit or last
-    return best_r, best_v, min(best_r + patience, limit) if best_r is not None else last
+def sample_trials(trials: int, seed: int) -> list[dict[str, float]]:
+    """Depth 3..7, eta 0.05..0.2 on a log scale, row and feature shares 0.6..1.
+
+    Each range is cut into as many strata as there are trials and every stratum is drawn from
+    once, so few trials still cover the ranges.
+    """
+    rng = np.random.default_rng(seed)
+    depth, eta, rows, features = (((rng.permutation(trials) + rng.random(trials)) / trials).tolist() for _ in range(4))
+    return [{"max_depth": float(3 + int(5 * d)), "eta": math.exp(math.log(0.05) + e * math.log(4)), "subsample": 0.6 + 0.4 * s, "colsample_bytree": 0.6 + 0.4 * c}
+            for d, e, s, c in zip(depth, eta, rows, features, strict=True)]
+
+
+def study(spark: SparkSession, root: str, trials: int = TRIALS, rounds: int = FRAUD_PARAMS.rounds, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """The trials and the history (trial_id, round, value) of a search for the fraud model.
+
+    Trained on months 0 to 5 with the credit limit as weight; the value is the weighted area
+    under precision and recall in month 6. A trial ends after 20 rounds without a better value.
+    From the sixth round on it is pruned once its best value is below the median of those of
+    the earlier trials still running. The jobs of one session share the study.
+    """
+    params = sample_trials(trials, seed)
+
+    def build():
+        models = [Candidate((0,), (1,), int(p["max_depth"]), p["eta"], p["subsample"], p["colsample_bytree"], seed=i) for i, p in enumerate(params)]
+        history: list[tuple[int, int, float]] = []
+        best: dict[int, tuple[float, int]] = {}
+        pruned: set[int] = set()
+
+        def watch(round_: int, scores: dict[int, Score]) -> set[int]:
+            for m, score in scores.items():
+                value = score.pr_auc()
+                history.append((m, round_, value))
+                if m not in best or value > best[m][0]:
+                    best[m] = value, round_
+            if round_ > WARMUP:
+                earlier = lambda m: [best[u][0] for u in scores if u < m]
+                pruned.update(m for m in scores if earlier(m) and best[m][0] < np.median(earlier(m)))
+            return {m for m in scores if m in pruned or round_ - best[m][1] >= PATIENCE}
+
+        rows = scored_rows(spark, root).withColumn("part", F.when(F.col("role") == "train", 0).when(F.col("role") == "validation", 1))
+        fit_many(rows, MODEL_FEATURES, "fraud_bool", models, rounds, watch, key="application_id",
+                 categorical=APPLICATION_CATEGORIES, weight="proposed_credit_limit")
+        table = [(i, p, "pruned" if i in pruned else "complete", *best[i]) for i, p in enumerate(params) if i in best]
+        return spark.createDataFrame(table, TRIAL_SCHEMA), spark.createDataFrame(history, "trial_id int, round int, value double")
+
+    return _memo(spark, root, ("study", trials, rounds, seed), build)
 
 
 def booster(spark: SparkSession, root: str) -> BoostedModel:
-    """The exposure-weighted fraud booster with the anomaly feature, trained on
-    months 0..5 and stopped at the best validation (month 6) weighted PR-AUC."""
+    """The exposure-weighted fraud booster with the anomaly feature: the best trial of the
+    study, fitted again on months 0..5 with as many rounds as served month 6 best."""
     def build():
-        rows = scored_rows(spark, root)
-        train = rows.where(F.col("role") == "train")
-        model = boosting.fit(train, MODEL_FEATURES, "fraud_bool", FRAUD_PARAMS, categorical=APPLICATION_CATEGORIES,
+        best = best_trial(study(spark, root)[0]).first()
+        chosen = FRAUD_PARAMS if best is None else FRAUD_PARAMS.replace(
+            max_depth=int(best.params["max_depth"]), eta=best.params["eta"], subsample=best.params["subsample"],
+            colsample_bytree=best.params["colsample_bytree"], rounds=best.n_rounds, seed=best.trial_id)
+        train = scored_rows(spark, root).where(F.col("role") == "train")
+        model = boosting.fit(train, MODEL_FEATURES, "fraud_bool", chosen, categorical=APPLICATION_CATEGORIES,
                              weight="proposed_credit_limit", key="application_id")
-        hist = weighted_pr_auc_history(model, rows.where(F.col("role") == "validation"), "fraud_bool",
-                                       "proposed_credit_limit").where("metric = 'aucpr'").collect()
-        best_round, _, _ = early_stop([(r["round"], r["value"]) for r in hist], 20, FRAUD_PARAMS.rounds)
-        final = model.truncated(best_round or FRAUD_PARAMS.rounds)
-        final.best_iteration = best_round
-        return final
+        model.best_iteration = chosen.rounds
+        return model
     return _memo(spark, root, "booster", build)
 
 
@@ -127,8 +147,7 @@ def predict_ensemble(spark: SparkSession, root: str) -> DataFrame:
 
 def top_risk_applications(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
     """The k highest-scoring month-7 applications with their exposure."""
-    scored = predict_ensemble(spark, root).join(
-        month7(spark, root).select("application_id", "proposed_credit_limit"), "application_id")
+    scored = booster(spark, root).predict(month7(spark, root))
     return metrics.top_k(scored, "probability", "application_id", k).select(
         "rank", "application_id", "probability", "proposed_credit_limit")
 
@@ -196,45 +215,57 @@ def attribution_summary(spark: SparkSession, root: str) -> DataFrame:
     per = phi.groupBy("feature").agg(F.avg(F.abs("phi")).alias("mean_abs_phi"),
                                      F.covar_pop(x, F.col("phi")).alias("__cov"))
     direction = F.when(F.col("__cov") > 0, 1).when(F.col("__cov") < 0, -1).otherwise(0).cast("int")
-    from pyspark.sql import Window
-
     # one row per feature: a window over a few dozen rows
     w = Window.orderBy(F.col("mean_abs_phi").desc(), F.col("feature"))
     return per.select("feature", "mean_abs_phi", direction.alias("direction"),
                       F.row_number().over(w).cast("int").alias("rank"))
 
 
-def reason_codes(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
-    """The k largest |phi| features of every blocked month-7 application."""
-    from pyspark.sql import Window
-
-    blocked = predict_ensemble(spark, root).where(F.col("probability") > BLOCK_THRESHOLD).select("application_id")
-    model = booster(spark, root)
-    phi = explain.attributions(month7(spark, root).join(blocked, "application_id", "left_semi"), model, "application_id")
+def _top_reasons(spark: SparkSession, root: str, chosen: DataFrame, k: int) -> DataFrame:
+    """The k features with the largest |phi| for each month-7 application in ``chosen``."""
+    rows = month7(spark, root).join(chosen, "application_id", "left_semi")
     w = Window.partitionBy("application_id").orderBy(F.abs("phi").desc(), F.col("feature"))
+    phi = explain.attributions(rows, booster(spark, root), "application_id")
     return phi.withColumn("position", F.row_number().over(w).cast("int")).where(F.col("position") <= k).select(
         "application_id", "position", "feature", "value", "phi")
 
 
+def reason_codes(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
+    """The k largest |phi| features of every blocked month-7 application."""
+    return _top_reasons(spark, root, predict_ensemble(spark, root).where(F.col("probability") > BLOCK_THRESHOLD), k)
+
+
+def _measured_fit(spark: SparkSession, root: str, datasets: list[str], names: list[str], stop_on=None) -> History:
+    """Fits the plain fraud model on months 0..5 and measures it after every round, by dataset and metric."""
+    rows = fraud_rows(spark, root).where(F.col("month") <= 6).withColumn("dataset", role_of())
+
+    def measure(scored: DataFrame) -> dict:
+        out = {}
+        if "logloss" in names:
+            loss = metrics.log_loss_of("fraud_bool", "probability")
+            out |= {(r.dataset, "logloss"): r.value for r in scored.groupBy("dataset").agg(F.avg(loss).alias("value")).collect()}
+        if "aucpr" in names:
+            areas = metrics.pr_auc(scored, "fraud_bool", "probability", "proposed_credit_limit", ["dataset"]).collect()
+            out |= {(r.dataset, "aucpr"): r.pr_auc for r in areas}
+        return {(d, m): out.get((d, m)) for d in datasets for m in names}
+
+    history = History(measure, stop_on, PATIENCE)
+    boosting.fit(rows.where(F.col("dataset") == "train"), APPLICATION_FEATURES, "fraud_bool", FRAUD_PARAMS,
+                 categorical=APPLICATION_CATEGORIES, watched=rows.where(F.col("dataset").isin(datasets)), after_round=history)
+    return history
+
+
 def eval_history(spark: SparkSession, root: str) -> DataFrame:
     """Logloss and weighted PR-AUC after every round on the training and validation months."""
-    def build():
-        rows = fraud_rows(spark, root).withColumn("role", role_of()).where(F.col("month") <= 6)
-        model = boosting.fit(rows.where(F.col("month") <= 5), APPLICATION_FEATURES, "fraud_bool", FRAUD_PARAMS,
-                             categorical=APPLICATION_CATEGORIES)
-        hist = weighted_pr_auc_history(model, rows.withColumn(
-            "role", F.when(F.col("month") <= 5, "train").otherwise("validation")), "fraud_bool",
-            "proposed_credit_limit")
-        return hist.persist()
-    return _memo(spark, root, "history", build)
-
-
-def early_stopping(spark: SparkSession, root: str, patience: int = 20) -> DataFrame:
-    """Best validation round of the history, and the rounds run before stopping."""
-    hist = eval_history(spark, root).where("dataset = 'validation' AND metric = 'aucpr'").collect()
-    best_round, best_value, rounds_run = early_stop([(r["round"], r["value"]) for r in hist], patience,
-                                                    FRAUD_PARAMS.rounds)
-    return spark.createDataFrame([(best_round, best_value, rounds_run)],
+    history = _measured_fit(spark, root, ["train", "validation"], ["logloss", "aucpr"])
+    rows = [(d, i, m, v) for i, values in enumerate(history.rounds, 1) for (d, m), v in values.items() if v is not None]
+    return spark.createDataFrame(rows, "dataset string, round int, metric string, value double")
+
+
+def early_stopping(spark: SparkSession, root: str) -> DataFrame:
+    """Ends the fit after 20 rounds without a better validation PR-AUC: best round, its value and the rounds run."""
+    history = _measured_fit(spark, root, ["validation"], ["aucpr"], stop_on=("validation", "aucpr"))
+    return spark.createDataFrame([(history.best_round, history.best_value, len(history.rounds))],
                                  "best_round int, best_value double, rounds_run int")
 
 
@@ -265,9 +296,14 @@ def class_weighted_boosting(spark: SparkSession, root: str) -> DataFrame:
 
 def fraud_model_training(spark: SparkSession, root: str) -> DataFrame:
     """Rows, positives, exposure and weighted ROC-AUC and PR-AUC of the final
-    fraud model per month role; the models are saved to shared storage."""
+    fraud model per month role. The models, the trials they were chosen from and the reason
+    codes of the riskiest test application are saved to shared storage."""
     model = booster(spark, root)
-    save_models(spark, root, shared_dir(spark, "fraud_models"))
+    folder = shared_dir(spark, "fraud_models")
+    save_models(spark, root, folder)
+    study(spark, root)[0].write.parquet(f"{folder}/trials")
+    top = top_risk_applications(spark, root, 1).select("application_id")
+    _top_reasons(spark, root, top, 3).write.parquet(f"{folder}/reasons_of_top_risk")
     scored = model.predict(scored_rows(spark, root).where(F.col("role").isNotNull()))
     w = F.col("proposed_credit_limit").cast("double")
     summary = scored.groupBy("role").agg(F.count(F.lit(1)).alias("rows"),

@@ -6,10 +6,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradwise.operators import metrics, prepare, splits
+from gradwise.functions.columns import norm_lower
+from gradwise.operators import binning, boosting, explain, metrics, prepare, splits
+from gradwise.operators.boosting import BoostedModel, BoostParams, History
+from gradwise.operators.many_models import Candidate, Score, fit_many
 from gradwise.plans.common import TEST_CONTACTS_SQL, test_contacts
+from gradwise.session import shared_dir
 from gradwise.sources.tables import distinct_contacts, read_table, response_label, table_version
-from gradwise.functions.columns import norm_lower
 
 
 def _gains(spark: SparkSession, root: str) -> DataFrame:
@@ -139,50 +142,85 @@ def labelled_contacts(spark: SparkSession, root: str) -> DataFrame:
     return c.where(F.col("label").isNotNull())
 
 
-def response_model(spark: SparkSession, root: str, seed: int = 42, factors=(1.0, 3.0, 10.0)):
-    """Class-weighted response booster with the positive weight tuned by validation
-    profit, and the profit-maximising threshold on the validation part of training.
-    Returns (model, threshold, factor)."""
-    from gradwise.operators import boosting
-    from gradwise.operators.boosting import BoostParams
+FACTORS = tuple(range(1, 11))  # weights of a positive that are tried
+RESPONSE_PARAMS = BoostParams(objective="logistic", rounds=30, max_depth=3, eta=0.1)
+RESPONSE_FEATURES = [*CONTACT_CATEGORIES, *CONTACT_NUMERIC]
+
+
+def response_model(spark: SparkSession, root: str, seed: int = 42) -> tuple[BoostedModel, float, DataFrame]:
+    """Class-weighted response booster, the threshold for calls, and profit by threshold.
 
+    Ten models that weight positives 1 to 10 times are fitted together. The weight whose calls
+    bring the highest profit on the validation part of training is fitted again with full bins;
+    its threshold is the most profitable one there.
+    """
     key = (spark.sparkContext.applicationId, root.rstrip("/"), seed, table_version(spark, root, "contacts"))
     if key in _MODELS:
         return _MODELS[key]
     rows = labelled_contacts(spark, root).where(F.col("dataset") == "train")
-    rows = rows.withColumn("part", splits.random_split(rows, "contact_id", 0.2, seed)).persist()
-    fit_rows, valid = rows.where("part = 'train'"), rows.where("part = 'test'")
-    features = [*CONTACT_CATEGORIES, *CONTACT_NUMERIC]
-    bins = boosting.fit_bins(fit_rows, CONTACT_NUMERIC, CONTACT_CATEGORIES, 256)
-    params = BoostParams(objective="logistic", rounds=30, max_depth=3, eta=0.1)
-    best = None
-    for factor in factors:
-        w = F.when(F.col("label") == 1, F.lit(float(factor))).otherwise(F.lit(1.0))
-        model = boosting.fit(fit_rows, features, "label", params, categorical=CONTACT_CATEGORIES, weight=w,
-                             bins=bins)
-        scored = valid.select("label", model.link(model.margin()).alias("p"))
-        table = metrics.profit_by_threshold(scored, "label", "p", metrics.even_grid()).where("best").collect()
-        t, profit = table[0]["t"], table[0]["profit"]
-        if best is None or profit > best[3]:
-            best = (model, t, factor, profit)
+    rows = rows.withColumn("part", F.when(splits.random_split(rows, "contact_id", 0.2, seed) == "train", 0).otherwise(1)).persist()
+    rounds, profit = RESPONSE_PARAMS.rounds, {}
+
+    def watch(round_: int, scores: dict[int, Score]) -> set[int]:
+        if round_ == rounds:
+            profit.update({m: score.best_profit(100.0, 5.0) for m, score in scores.items()})
+        return set()
+
+    models = [Candidate((0,), (1,), RESPONSE_PARAMS.max_depth, RESPONSE_PARAMS.eta, positive_weight=float(f)) for f in FACTORS]
+    fit_many(rows, RESPONSE_FEATURES, "label", models, rounds, watch, key="contact_id", categorical=CONTACT_CATEGORIES)
+    factor = FACTORS[max(profit, key=lambda m: (profit[m], -m))] if profit else 1
+    weight = F.when(F.col("label") == 1, F.lit(float(factor))).otherwise(F.lit(1.0))
+    model = boosting.fit(rows.where("part = 0"), RESPONSE_FEATURES, "label", RESPONSE_PARAMS, categorical=CONTACT_CATEGORIES, weight=weight)
+    table = metrics.profit_by_threshold(model.predict(rows.where("part = 1")), "label", "probability", metrics.even_grid())
+    table = spark.createDataFrame(table.collect(), table.schema)  # one row per threshold
     rows.unpersist(blocking=False)
-    _MODELS[key] = best[:3]
+    _MODELS[key] = model, table.where("best").first()["t"], table
     return _MODELS[key]
 
 
 def marketing_call_list(spark: SparkSession, root: str) -> DataFrame:
-    """Test contacts with the response probability and whether to call them."""
-    model, t, _ = response_model(spark, root)
-    test = labelled_contacts(spark, root).where(F.col("dataset") == "test")
-    p = model.link(model.margin())
-    return test.select("contact_id", p.alias("probability"), (p > F.lit(t)).alias("call"))
+    """Test contacts with the response probability and whether to call them.
+
+    Profit by threshold, the cumulative gains of the test contacts and the drivers of their
+    segments are saved to shared storage beside the list."""
+    model, threshold, profit = response_model(spark, root)
+    scored = model.predict(labelled_contacts(spark, root).where(F.col("dataset") == "test"))
+    calls = scored.select("contact_id", "probability", (F.col("probability") > threshold).alias("call"))
+    folder = shared_dir(spark, "marketing")
+    gains = metrics.cumulative_gains(scored.select("contact_id", "label", "probability"), "label", "probability", "contact_id")
+    tables = {"profit_by_threshold": profit, "segment_drivers": segment_drivers(spark, root), "calls": calls,
+              "cumulative_gains": gains.select("contact_id", "rank", "population_pct", "gain_pct")}
+    for name, table in tables.items():
+        table.write.parquet(f"{folder}/{name}")
+    return spark.read.parquet(f"{folder}/calls")
+
+
+def stop_on_profit(spark: SparkSession, root: str, seed: int = 42, patience: int = 10) -> DataFrame:
+    """Trains the response model until campaign profit stops growing: what every trained round brought.
+
+    Profit is measured after each round on a fifth of the training contacts, split by label, at
+    the best of twenty thresholds. Ten rounds without a better one end the fit."""
+    rows = labelled_contacts(spark, root).where(F.col("dataset") == "train")
+    rows = splits.stratified_split(rows, "contact_id", "label", 0.2, seed).persist()
+    grid = metrics.even_grid()
+
+    def measure(scored: DataFrame) -> dict:
+        train, called, hit = F.col("role") == "train", [F.col("probability") > t for t in grid], F.col("label") == 1
+        profits = [F.count_if(~train & c & hit) * 100 - F.count_if(~train & c) * 5 for c in called]
+        row = scored.agg(F.avg(F.when(train, metrics.log_loss_of("label", "probability"))).alias("loss"), F.array(*profits).alias("profits")).first()
+        return {"train_logloss": row.loss, "profit": float(max(row.profits)), "threshold": grid[row.profits.index(max(row.profits))]}
+
+    history = History(measure, "profit", patience)
+    boosting.fit(rows.where("role = 'train'"), RESPONSE_FEATURES, "label", RESPONSE_PARAMS.replace(rounds=100),
+                 categorical=CONTACT_CATEGORIES, watched=rows, after_round=history)
+    rows.unpersist(blocking=False)
+    table = [(i, v["train_logloss"], v["profit"], v["threshold"], i == history.best_round) for i, v in enumerate(history.rounds, 1)]
+    return spark.createDataFrame(table, "round int, train_logloss double, profit double, threshold double, best boolean")
 
 
 def segment_drivers(spark: SparkSession, root: str) -> DataFrame:
     """Mean attribution of the response model per category value or numeric decile
     over the test contacts."""
-    from gradwise.operators import binning, explain
-
     model, _, _ = response_model(spark, root)
     test = labelled_contacts(spark, root).where(F.col("dataset") == "test").select("contact_id", *model.features)
     edges = binning.quantile_edges(test, CONTACT_NUMERIC, 10)

@@ -7,7 +7,6 @@ All trials and folds of a job are fitted together, one pass over the rows for ea
 from __future__ import annotations
 
 import itertools
-import math
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -15,79 +14,29 @@ from pyspark.sql import functions as F
 
 from gradwise.operators import splits, tuning
 from gradwise.operators.many_models import Candidate, Score, fit_many
-from gradwise.plans.common import credit_rows, fraud_rows
+from gradwise.plans import fraud
+from gradwise.plans.common import credit_rows
 from gradwise.plans.credit_models import CLASSIFIER_FEATURES
 from gradwise.plans.marketing import CONTACT_CATEGORIES, CONTACT_NUMERIC, labelled_contacts
-from gradwise.sources.tables import APPLICATION_CATEGORIES, APPLICATION_FEATURES, table_version
-
-TRIALS, ROUNDS, PATIENCE = 15, 100, 20
-TRIAL_SCHEMA = "trial_id int, params map<string,double>, state string, value double, n_rounds int"
-
-
-_STUDIES: dict[tuple, tuple[DataFrame, DataFrame]] = {}
-
-
-def sample_trials(trials: int, seed: int) -> list[dict[str, float]]:
-    """Depth 3..7, eta 0.05..0.2 on a log scale, row and feature shares 0.6..1.
-
-    Each range is cut into as many strata as there are trials and every stratum is drawn from
-    once, so few trials still cover the ranges.
-    """
-    rng = np.random.default_rng(seed)
-    depth, eta, rows, features = (((rng.permutation(trials) + rng.random(trials)) / trials).tolist() for _ in range(4))
-    return [{"max_depth": float(3 + int(5 * d)), "eta": math.exp(math.log(0.05) + e * math.log(4)), "subsample": 0.6 + 0.4 * s, "colsample_bytree": 0.6 + 0.4 * c}
-            for d, e, s, c in zip(depth, eta, rows, features, strict=True)]
-
-
-def fraud_study(spark: SparkSession, root: str, trials: int = TRIALS, rounds: int = ROUNDS, seed: int = 42) -> tuple[DataFrame, DataFrame]:
-    """The trials and the history (trial_id, round, value) of a search for the fraud model.
-
-    Trained on months 0 to 5 with the credit limit as weight; the value is the weighted area
-    under precision and recall in month 6. A trial ends after 20 rounds without a better value.
-    The jobs of one session share the study as long as the applications stay as they are.
-    """
-    own = (spark.sparkContext.applicationId, root.rstrip("/"), trials, rounds, seed, table_version(spark, root, "applications"))
-    if own in _STUDIES:
-        return _STUDIES[own]
-    params = sample_trials(trials, seed)
-    models = [Candidate((0,), (1,), int(p["max_depth"]), p["eta"], p["subsample"], p["colsample_bytree"], seed=i) for i, p in enumerate(params)]
-    history: list[tuple[int, int, float]] = []
-    best: dict[int, tuple[float, int]] = {}
-
-    def watch(round_: int, scores: dict[int, Score]) -> set[int]:
-        for m, score in scores.items():
-            value = score.pr_auc()
-            history.append((m, round_, value))
-            if m not in best or value > best[m][0]:
-                best[m] = value, round_
-        return {m for m in scores if round_ - best[m][1] >= PATIENCE}
-
-    rows = fraud_rows(spark, root).withColumn("part", F.when(F.col("month") <= 5, 0).when(F.col("month") == 6, 1))
-    fit_many(rows, APPLICATION_FEATURES, "fraud_bool", models, rounds, watch, key="application_id",
-             categorical=APPLICATION_CATEGORIES, weight="proposed_credit_limit")
-    table = [(i, p, "complete", *best[i]) for i, p in enumerate(params) if i in best]
-    _STUDIES[own] = spark.createDataFrame(table, TRIAL_SCHEMA), spark.createDataFrame(history, "trial_id int, round int, value double")
-    return _STUDIES[own]
-
 
 def parameter_search(spark: SparkSession, root: str) -> DataFrame:
     """Every trial of the fraud study with its parameters, best value and the round that gave it."""
-    return fraud_study(spark, root)[0]
+    return fraud.study(spark, root)[0]
 
 
 def best_trial(spark: SparkSession, root: str) -> DataFrame:
     """The trial of the fraud study with the highest value, ties to the lowest trial_id."""
-    return tuning.best_trial(fraud_study(spark, root)[0])
+    return tuning.best_trial(fraud.study(spark, root)[0])
 
 
 def median_pruning(spark: SparkSession, root: str) -> DataFrame:
-    """For each trial of the fraud study, the round at which the median of earlier trials would have stopped it."""
-    return tuning.median_pruning(fraud_study(spark, root)[1])
+    """For each trial of the fraud study, the round at which the median of earlier trials stopped it."""
+    return tuning.median_pruning(fraud.study(spark, root)[1])
 
 
 def parameter_importance(spark: SparkSession, root: str) -> DataFrame:
     """Share of the fraud study's variance in value that each parameter explains."""
-    return tuning.parameter_importance(fraud_study(spark, root)[0])
+    return tuning.parameter_importance(fraud.study(spark, root)[0])
 
 
 def cross_validate(spark: SparkSession, root: str, folds: int = 3, rounds: int = 200, patience: int = 10) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gradwise.functions.columns import count_below_search, count_below_sql
 from gradwise.operators import boosting, explain
-from gradwise.operators.boosting import BoostedModel, BoostParams
+from gradwise.operators.boosting import BoostedModel, BoostParams, History
 from gradwise.plans import credit_models as cm
 from gradwise.plans.common import credit_rows, fraud_rows
 from gradwise.sources.tables import APPLICATION_CATEGORIES, APPLICATION_FEATURES
@@ -42,6 +42,23 @@ def test_weight_two_equals_duplicated_rows(spark, data_dir):
     assert np.allclose(ma, mb, atol=1e-9)
 
 
+def test_a_users_metric_ends_the_fit(spark):
+    rows = spark.createDataFrame([(i, float(i % 10), float(i % 10 > 6), "ab"[i % 2]) for i in range(200)], "id long, x double, y double, part string")
+    gain = [0.1, 0.5, 0.2, 0.5, None, 0.4, 0.9]  # made up for the test: nothing better for three rounds after the second
+    seen = []
+
+    def measure(scored):
+        seen.append({r.id: (r.part, r.margin) for r in scored.collect()})
+        return {"gain": gain[len(seen) - 1]}
+
+    history = History(measure, "gain", patience=3)
+    model = boosting.fit(rows.where("part = 'a'"), ["x"], "y", BoostParams(rounds=50, max_depth=2), watched=rows, after_round=history)
+    assert (len(model.trees), history.best_round, history.best_value, len(history.rounds)) == (5, 2, 0.5, 5)
+    for n in (1, 5):
+        margins = {r.id: r.m for r in rows.select("id", model.margin(n).alias("m")).collect()}
+        assert {i: m for i, (_, m) in seen[n - 1].items()} == pytest.approx(margins)
+
+
 def test_monotone_constraints_hold(spark, data_dir):
     root = os.path.join(data_dir, "sf0.001")
     rows = cm.monotone_rows(spark, root)

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from gradwise.operators import timeseries as ts
-from gradwise.operators.many_models import Candidate, bin_edges, fit_in_memory, fit_many, to_bins
-from gradwise.plans import strategy, tuning
+from gradwise.operators.many_models import Candidate, Score, bin_edges, fit_in_memory, fit_many, to_bins
+from gradwise.plans import fraud, strategy
 
 
 @pytest.fixture(scope="module")
@@ -45,8 +45,36 @@ def test_models_of_one_pass_equal_single_models(spark, rows):
             assert seen[m][n].accuracy == pytest.approx(np.mean((p > 0.5) == (y[test] > 0)))
 
 
+def test_area_starts_at_precision_one():
+    score = Score(0, 0, np.array([2.0, 1.0]), np.array([1.0, 1.0]))  # the highest scores: one hit, one miss
+    assert score.pr_auc() == pytest.approx(1 / 3 * (1 + 0.5) / 2 + 2 / 3 * (0.5 + 0.6) / 2)
+    assert score.best_profit(100, 5) == 300 - 5 * 5
+
+
+def test_categories_of_folds_do_not_learn_test_labels(spark):
+    rows = [(i, i % 2, float(i % 3 == 0), "abc"[i % 3] if i % 5 else "d") for i in range(200)]
+
+    def scores(label):
+        seen = {}
+        frame = spark.createDataFrame([(i, p, label(p, y), c) for i, p, y, c in rows], "id long, part int, y double, c string")
+        fit_many(frame, ["c"], "y", [Candidate((0,), (1,), 2), Candidate((1,), (0,), 2)], 2, lambda r, s: seen.update(s) or set(), key="id", categorical=["c"])
+        return seen[0].positives + seen[0].negatives  # margins of part 1 under the model of part 0
+
+    assert (scores(lambda p, y: y) == scores(lambda p, y: 1 - y if p else y)).all()
+
+
+def test_positive_weight_equals_repeated_positives(spark, rows):
+    x, y, part = rows
+    seen = {}
+    for name, weights, c in (("weighted", 1.0, Candidate((1, 2), (0,), 2, 0.5, positive_weight=3.0)), ("repeated", 3.0, Candidate((1, 2), (0,), 2, 0.5))):
+        table = [(i, int(p), float(t), weights if t and p else 1.0, float(np.nan_to_num(r[0]))) for i, (r, t, p) in enumerate(zip(x, y, part))]
+        frame = spark.createDataFrame(table, "id long, part int, y double, w double, a double")
+        fit_many(frame, ["a"], "y", [c], 12, lambda r, s, name=name: seen.update({name: s[0]}) or set(), key="id", weight="w")
+    assert seen["weighted"].log_loss == pytest.approx(seen["repeated"].log_loss, rel=0.02)  # they start from other means
+
+
 def test_trials_cover_their_ranges():
-    trials = tuning.sample_trials(15, 42)
+    trials = fraud.sample_trials(15, 42)
     assert {t["max_depth"] for t in trials} == {3.0, 4.0, 5.0, 6.0, 7.0}
     assert all(0.05 <= t["eta"] <= 0.2 and 0.6 <= t["subsample"] <= 1 and 0.6 <= t["colsample_bytree"] <= 1 for t in trials)
 
