@@ -24,7 +24,7 @@ SEED = 2
 LEAK = 0.5  # alignment score, as a share of a perfect copy's, from which a text counts as contaminated
 ITEMS = 20_000  # items searched for in one pass over the corpus
 WORDS = 2_000_000  # words of the items of one pass
-LONGEST = 500  # an item with more words is searched for in parts of this length
+LONGEST = 500  # an item with more words is searched for in equal parts of at most this length
 
 
 def _terms(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -108,9 +108,25 @@ def _hold_pairs(items: np.ndarray, windows: np.ndarray, least: np.ndarray) -> np
     return np.isin(own, other).sum(1) >= least - 1
 
 
+def _joined(row: np.ndarray, part: np.ndarray, score: np.ndarray, first: np.ndarray, end: np.ndarray, whole: np.ndarray, size: np.ndarray) -> list[np.ndarray]:
+    """Places of whole items from those of parts: each part counts once, at its best place in the row.
+
+    Returns row, one part of the item, its words' share that the row holds, first and last word.
+    """
+    order = np.lexsort((first, -score, part, row))
+    best = order[np.append(True, (np.diff(row[order]) != 0) | (np.diff(part[order]) != 0))] if len(order) else order
+    row, part, score, first, end = (x[best] for x in (row, part, score, first, end))
+    _, at, group = np.unique(np.stack([row, whole[part]], 1), axis=0, return_index=True, return_inverse=True)
+    low, high = np.full(len(at), np.iinfo(np.int64).max), np.zeros(len(at), np.int64)
+    np.minimum.at(low, group.ravel(), first)
+    np.maximum.at(high, group.ravel(), end)
+    held = np.bincount(group.ravel(), score, len(at))
+    return [row[at], part[at], held / np.bincount(whole, size)[whole[part[at]]], low, high]
+
+
 def _matches(column: pa.Array, index: tuple, least: float) -> list[np.ndarray]:
     """Row, item, score, first and last word of each place where a text holds an item."""
-    keys, owners, places, bounds, item_words, item_rows, item_ids = index
+    keys, owners, places, bounds, item_words, item_rows, item_ids, whole = index
     words, rows = _terms(column)
     seed, start = _positions(keys, words, rows, bool((np.diff(item_rows) == 1).any()))
     count = bounds[seed + 1] - bounds[seed]
@@ -139,8 +155,11 @@ def _matches(column: pa.Array, index: tuple, least: float) -> list[np.ndarray]:
         if good.any():
             _, back = align(text[good][:, ::-1], window[good][:, ::-1])  # the same alignment from behind gives its start
             row, item, first, end, size, score = (x[good] for x in (row, item, first, end, size, score))
-            out.append((row, item_ids[item], score / size, first + window.shape[1] - back - rows[row], first + end - rows[row]))
-    return [np.concatenate(x) for x in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 5
+            out.append((row, item, score, first + window.shape[1] - back - rows[row], first + end - rows[row]))
+    places = [np.concatenate(x) for x in zip(*out, strict=True)] if out else [np.zeros(0, np.int64)] * 5
+    row, item, share, first, end = _joined(*places, whole, np.diff(item_rows))
+    good = share >= least - 1e-9
+    return [row[good], item_ids[item[good]], share[good], first[good], end[good]]
 
 
 def _leaks(index, least: float) -> Callable:
@@ -165,22 +184,28 @@ def _without(index, least: float) -> Callable:
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[pa.Table]:
-    """The benchmark in blocks of bounded size, read one partition at a time."""
-    rows, total = [], 0
+    """The benchmark in blocks of bounded size, read one partition at a time: item_id, text, and the number of
+    the item that the text is a part of. All parts of an item share a block."""
+    ids, texts, wholes, total = [], [], [], 0
+    block = lambda: pa.table({"item_id": pa.array(ids, pa.int64()), "text": pa.array(texts, pa.string()), "whole": pa.array(wholes, pa.int64())})
     for r in benchmark.select(F.col("item_id").cast("long").alias("item_id"), F.col("text").cast("string").alias("text")).filter("item_id is not null").distinct().toLocalIterator():
         pieces = (r.text or "").split()
-        for low in range(0, len(pieces), LONGEST):
-            rows.append((r.item_id, " ".join(pieces[low : low + LONGEST])))
+        parts = -(-len(pieces) // LONGEST)
+        number = wholes[-1] + 1 if wholes else 0
+        for k in range(parts):
+            ids.append(r.item_id)
+            texts.append(" ".join(pieces[k * len(pieces) // parts : (k + 1) * len(pieces) // parts]))
+            wholes.append(number)
         total += len(pieces)
-        if len(rows) >= ITEMS or total >= WORDS:
-            yield pa.table({"item_id": [i for i, _ in rows], "text": [t for _, t in rows]})
-            rows, total = [], 0
-    if rows:
-        yield pa.table({"item_id": [i for i, _ in rows], "text": [t for _, t in rows]})
+        if len(ids) >= ITEMS or total >= WORDS:
+            yield block()
+            ids, texts, wholes, total = [], [], [], 0
+    if ids:
+        yield block()
 
 
 def _indexes(docs: DataFrame, benchmark: DataFrame, least: float) -> Iterator[object]:
-    """For each block of items the seeds to look up, broadcast: at most WORDS + LONGEST words each."""
+    """For each block of items the seeds to look up, broadcast: at most WORDS words each and those of one more item."""
     spark = docs.sparkSession
     for block in _item_blocks(benchmark):
         words, rows = _terms(block.column("text"))
@@ -200,7 +225,7 @@ def _indexes(docs: DataFrame, benchmark: DataFrame, least: float) -> Iterator[ob
         kept = kept[often[at[kept]] > 0]
         kept = kept[np.argsort(seed[kept], kind="stable")]
         keys, first = np.unique(seed[kept], return_index=True)
-        yield spark.sparkContext.broadcast((keys, item[kept], start[kept] - rows[item[kept]], np.append(first, len(kept)), words, rows, block.column("item_id").to_numpy()))
+        yield spark.sparkContext.broadcast((keys, item[kept], start[kept] - rows[item[kept]], np.append(first, len(kept)), words, rows, block.column("item_id").to_numpy(), block.column("whole").to_numpy()))
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAK) -> DataFrame:
@@ -210,6 +235,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, least: float = LEAK) -> Da
     Words are lower-cased runs of letters and digits. Returns doc_id, item_id, score (1 for
     a perfect copy) and the first and last word (exclusive) of the best passage. A benchmark
     of any size is searched for in blocks; each block is sent to all executors.
+
+    An item of more than LONGEST words is searched for in equal parts. Its score is the share
+    of the whole item that the text holds; a part held to less than `least` counts as absent.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
     result = docs.sparkSession.createDataFrame([], "doc_id long, item_id long, score double, start long, end long")
