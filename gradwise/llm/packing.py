@@ -25,31 +25,41 @@ END_OF_DOCUMENT = 1
 UNIT = 8  # rests are binned by this many tokens for the solver
 SHARD = 50_000  # pieces that one task places
 VOCABULARY = "byte_bpe_50k.tiktoken"
+TOKENIZER = "byte_bpe_50k.json"  # the same vocabulary; slower, but it takes white space of any length
 #: How the vocabulary's tokenizer splits text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
 _encodings: dict[int, object] = {}
 
 
-def _encoding(ranks_file: bytes):
-    """The tokenizer of a rank file, built once for each Python worker."""
+def _encoding(ranks_file: bytes, tokenizer_file: bytes) -> Callable[[str], np.ndarray]:
+    """Text to ids by the files of one vocabulary, loaded once for each Python worker."""
     key = zlib.crc32(ranks_file)
     if key not in _encodings:
         import tiktoken
+        from tokenizers import Tokenizer
 
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks_file.splitlines())}
-        _encodings[key] = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
-    return _encodings[key]
+        _encodings[key] = tiktoken.Encoding("documents", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL), Tokenizer.from_buffer(tokenizer_file)
+    fast, patient = _encodings[key]
 
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:  # its pattern gives up on hundreds of thousands of white-space characters in a row
+            return np.array(patient.encode(text, add_special_tokens=False).ids, np.uint32)
 
-def _pieces(ranks, length: int) -> Callable:
+    return encode
+
+
+def _pieces(files, length: int) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = _encoding(ranks.value)
+        encode = _encoding(*files.value)
         for batch in batches:
             for low in range(0, len(batch), 256):
                 part, rows = batch.slice(low, 256), []
                 for doc, text in zip(part.column("doc_id").to_pylist(), part.column("text").to_pylist(), strict=True):
-                    ids = np.append(encoding.encode_to_numpy(text or "", allowed_special="all"), END_OF_DOCUMENT).astype("<u4")
+                    ids = np.append(encode(text or ""), END_OF_DOCUMENT).astype("<u4")
                     rows += [(doc, at, min(length, len(ids) - at), len(ids), ids[at : at + length].tobytes()) for at in range(0, len(ids), length)]
                 yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*rows, strict=True), [pa.int64()] * 4 + [pa.binary()], strict=True)], ["doc_id", "start", "length", "doc_tokens", "ids"])
 
@@ -63,10 +73,13 @@ def token_pieces(docs: DataFrame, tokenizer_dir: str, length: int = LENGTH) -> D
     END_OF_DOCUMENT, so an empty one has one token. Returns doc_id, start, length,
     doc_tokens and ids (little-endian unsigned 32-bit integers).
     """
-    with open(os.path.join(tokenizer_dir, VOCABULARY), "rb") as file:
-        ranks = docs.sparkSession.sparkContext.broadcast(file.read())
+    files = []
+    for name in (VOCABULARY, TOKENIZER):
+        with open(os.path.join(tokenizer_dir, name), "rb") as file:
+            files.append(file.read())
+    files = docs.sparkSession.sparkContext.broadcast(tuple(files))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return docs.mapInArrow(_pieces(ranks, length), "doc_id long, start long, length long, doc_tokens long, ids binary")
+    return docs.mapInArrow(_pieces(files, length), "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
 def combinations(bins: int) -> np.ndarray:
