@@ -85,24 +85,26 @@ def maximal_segments(at: list[int], scores: list[float]) -> list[tuple[float, in
     """All maximal scoring segments (score, first, last position), in order.
 
     `at` holds the positions of positive scores, ascending; every other position costs GAP.
-    Each position is appended once and merged at most once, so the scan is linear.
+    Each segment links to the last one before it with a lower sum, so the search for a partner
+    jumps over all between; each position is appended and merged once, and the scan is linear.
     """
-    found: list[tuple[float, float, int, int]] = []  # sums before and after, first and last position
+    found: list[tuple[float, float, int, int, int]] = []  # sums before and after, first and last position, link
     total, last = 0.0, -1
     for p, s in zip(at, scores, strict=True):
         total -= GAP * (p - last - 1)
         low, high, first = total, total + s, p
-        while found:
-            j = len(found) - 1
+        j = len(found) - 1
+        while True:
             while j >= 0 and found[j][0] >= low:
-                j -= 1
+                j = found[j][4]
             if j < 0 or found[j][1] >= high:
                 break
-            low, first = found[j][0], found[j][2]
+            low, first, link = found[j][0], found[j][2], found[j][4]
             del found[j:]
-        found.append((low, high, first, p))
+            j = link
+        found.append((low, high, first, p, j))
         total, last = high if first == p else total + s, p
-    return [(h - l, a, b) for l, h, a, b in found]
+    return [(h - l, a, b) for l, h, a, b, _ in found]
 
 
 def _look_up(known: np.ndarray, score: np.ndarray, word: np.ndarray) -> np.ndarray:

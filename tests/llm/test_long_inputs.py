@@ -2,13 +2,16 @@
 
 import os
 import random
+import time
 import zlib
 
 import numpy as np
+import pytest
 from tokenizers import Tokenizer
 
 from gradwise.llm.decontamination import find_leaks, without_leaks
 from gradwise.llm.packing import pack_documents
+from gradwise.llm.toxicity import GAP, maximal_segments
 
 
 def prose(seed, n):
@@ -45,3 +48,27 @@ def test_long_white_space_is_packed_whole(spark):
             assert r.ids_crc32 == zlib.crc32(ids[at : at + r.length].tobytes())
             at += r.length
         assert at == len(ids)
+
+
+def test_segments_of_a_long_text_match_all_runs():
+    rng = random.Random(9)
+    for _ in range(200):
+        at = sorted(rng.sample(range(60), 12))
+        scores = [rng.choice([0.5, 1.0, 2.0, 7.0]) for _ in at]
+        line = [-GAP] * 61
+        for p, s in zip(at, scores):
+            line[p] = s
+
+        def split(low, high):  # the best run, then what lies on either side of it
+            runs = [(sum(line[a : b + 1]), a - b, -a, a, b) for a in range(low, high) for b in range(a, high)]
+            if not runs or max(runs)[0] <= 0:
+                return []
+            total, _, _, a, b = max(runs)
+            return [*split(low, a), (total, a, b), *split(b + 1, high)]
+
+        got, want = maximal_segments(at, scores), split(0, 61)
+        assert sum(s for s, _, _ in got) == pytest.approx(sum(s for s, _, _ in want))
+        assert max(s for s, _, _ in got) == pytest.approx(max(s for s, _, _ in want))
+    started = time.process_time()
+    assert len(maximal_segments(list(range(0, 100_000_000, 1000)), [1.0] * 100_000)) == 100_000
+    assert time.process_time() - started < 5
