@@ -161,20 +161,18 @@ def split_importance(spark: SparkSession, root: str) -> DataFrame:
 
 def save_models(spark: SparkSession, root: str, path: str) -> None:
     booster(spark, root).save(spark, f"{path}/booster")
-    f = forest(spark, root)
-    spark.createDataFrame([(f.to_json(),)], "forest string").coalesce(1).write.mode("error").text(f"{path}/forest")
+    forest(spark, root).save(spark, f"{path}/forest")
 
 
 def load_models(spark: SparkSession, path: str) -> tuple[BoostedModel, Forest | None]:
     """The saved booster (required) and forest (optional)."""
     model = BoostedModel.load(spark, f"{path}/booster")
     try:
-        saved = spark.read.text(f"{path}/forest")
+        return model, Forest.load(spark, f"{path}/forest")
     except AnalysisException as error:  # an absent forest is allowed: anomaly scores fall back to 0.5
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
         return model, None
-    return model, Forest.from_json(saved.collect()[0][0])
 
 
 def save_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
@@ -197,8 +195,10 @@ def save_and_reload_model(spark: SparkSession, root: str) -> DataFrame:
 
 
 def isolation_forest_fit(spark: SparkSession, root: str) -> DataFrame:
-    """Anomaly score of every current application from the forest of months 0..5."""
-    return forest(spark, root).score_frame(fraud_rows(spark, root), "application_id")
+    """Anomaly score of every current application from the forest of months 0..5, which is saved and scores as loaded."""
+    path = f"{shared_dir(spark, 'anomaly_forest')}/forest"
+    forest(spark, root).save(spark, path)
+    return Forest.load(spark, path).score_frame(fraud_rows(spark, root), "application_id")
 
 
 def shapley_values(spark: SparkSession, root: str) -> DataFrame:
