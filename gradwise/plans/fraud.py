@@ -9,6 +9,7 @@ the jobs that score or explain it.
 from __future__ import annotations
 
 import math
+from dataclasses import replace
 
 import numpy as np
 from pyspark.errors import AnalysisException
@@ -235,36 +236,41 @@ def reason_codes(spark: SparkSession, root: str, k: int = 3) -> DataFrame:
     return _top_reasons(spark, root, predict_ensemble(spark, root).where(F.col("probability") > BLOCK_THRESHOLD), k)
 
 
-def _measured_fit(spark: SparkSession, root: str, datasets: list[str], names: list[str], stop_on=None) -> History:
-    """Fits the plain fraud model on months 0..5 and measures it after every round, by dataset and metric."""
+def _plain_fit(spark: SparkSession, root: str, **watch) -> tuple[BoostedModel, DataFrame]:
+    """The fraud model without anomaly feature and weights on months 0..5, and the rows up to month 6 by dataset."""
     rows = fraud_rows(spark, root).where(F.col("month") <= 6).withColumn("dataset", role_of())
-
-    def measure(scored: DataFrame) -> dict:
-        out = {}
-        if "logloss" in names:
-            loss = metrics.log_loss_of("fraud_bool", "probability")
-            out |= {(r.dataset, "logloss"): r.value for r in scored.groupBy("dataset").agg(F.avg(loss).alias("value")).collect()}
-        if "aucpr" in names:
-            areas = metrics.pr_auc(scored, "fraud_bool", "probability", "proposed_credit_limit", ["dataset"]).collect()
-            out |= {(r.dataset, "aucpr"): r.pr_auc for r in areas}
-        return {(d, m): out.get((d, m)) for d in datasets for m in names}
-
-    history = History(measure, stop_on, PATIENCE)
-    boosting.fit(rows.where(F.col("dataset") == "train"), APPLICATION_FEATURES, "fraud_bool", FRAUD_PARAMS,
-                 categorical=APPLICATION_CATEGORIES, watched=rows.where(F.col("dataset").isin(datasets)), after_round=history)
-    return history
-
-
-def eval_history(spark: SparkSession, root: str) -> DataFrame:
-    """Logloss and weighted PR-AUC after every round on the training and validation months."""
-    history = _measured_fit(spark, root, ["train", "validation"], ["logloss", "aucpr"])
-    rows = [(d, i, m, v) for i, values in enumerate(history.rounds, 1) for (d, m), v in values.items() if v is not None]
-    return spark.createDataFrame(rows, "dataset string, round int, metric string, value double")
+    if watch:
+        watch["watched"] = rows.where(F.col("dataset") == "validation")
+    return boosting.fit(rows.where(F.col("dataset") == "train"), APPLICATION_FEATURES, "fraud_bool", FRAUD_PARAMS,
+                        categorical=APPLICATION_CATEGORIES, **watch), rows
+
+
+def eval_history(spark: SparkSession, root: str, block: int = 10) -> DataFrame:
+    """Logloss and weighted PR-AUC after every round on the training and validation months.
+
+    The rounds are rated ``block`` at a time, so a job sorts each row that often and no more."""
+    model, rows = _plain_fit(spark, root)
+    rows = rows.persist()
+    found = []
+    for low in range(0, len(model.trees), block):
+        later = replace(model, base_margin=0.0, trees=model.trees[low:low + block])
+        scored = rows.select("dataset", "fraud_bool", "proposed_credit_limit", model.margin(low).alias("before"),
+                             F.posexplode(later.staged_margins()).alias("at", "since"))
+        scored = scored.select("*", (F.col("at") + low + 1).cast("int").alias("round"), model.link(F.col("before") + F.col("since")).alias("p"))
+        loss = scored.groupBy("dataset", "round").agg(F.avg(metrics.log_loss_of("fraud_bool", "p")).alias("value"))
+        area = metrics.pr_auc(scored, "fraud_bool", "p", "proposed_credit_limit", ["dataset", "round"]).withColumnRenamed("pr_auc", "value")
+        found += [(r["dataset"], r["round"], name, r["value"]) for name, table in (("logloss", loss), ("aucpr", area)) for r in table.collect()]
+    rows.unpersist(blocking=False)
+    return spark.createDataFrame(found, "dataset string, round int, metric string, value double")
 
 
 def early_stopping(spark: SparkSession, root: str) -> DataFrame:
     """Ends the fit after 20 rounds without a better validation PR-AUC: best round, its value and the rounds run."""
-    history = _measured_fit(spark, root, ["validation"], ["aucpr"], stop_on=("validation", "aucpr"))
+    def measure(scored: DataFrame) -> dict:
+        return {"aucpr": metrics.pr_auc(scored, "fraud_bool", "probability", "proposed_credit_limit").first()[0]}
+
+    history = History(measure, "aucpr", PATIENCE)
+    _plain_fit(spark, root, after_round=history)
     return spark.createDataFrame([(history.best_round, history.best_value, len(history.rounds))],
                                  "best_round int, best_value double, rounds_run int")
 
