@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from gradwise.operators import timeseries as ts
-from gradwise.operators.many_models import Candidate, Score, bin_edges, fit_in_memory, fit_many, to_bins
+from gradwise.operators.many_models import BINS, Candidate, Score, bin_edges, fit_in_memory, fit_many, histograms, to_bins, with_siblings
 from gradwise.plans import fraud, strategy
 
 
@@ -45,6 +45,17 @@ def test_models_of_one_pass_equal_single_models(spark, rows):
             assert seen[m][n].accuracy == pytest.approx(np.mean((p > 0.5) == (y[test] > 0)))
 
 
+def test_one_child_of_each_split_gives_both():
+    rng = np.random.default_rng(2)
+    bins, node, g, h = rng.integers(0, BINS, (3, 500)), rng.integers(0, 8, 500), rng.normal(size=500), rng.random(500)
+    side = np.array([1, 0, 0, 1])
+    own = node % 2 == side[node // 2]
+    parents, small = histograms(bins, node // 2, g, h, 4), histograms(bins[:, own], node[own] // 2, g[own], h[own], 4)
+    both, direct = with_siblings(small, parents, side), histograms(bins, node, g, h, 8)
+    assert both == pytest.approx(direct, abs=1e-12)
+    assert (both[:, direct[1] == 0] == 0).all()  # no traces of rows that are not there
+
+
 def test_area_starts_at_precision_one():
     score = Score(0, 0, np.array([2.0, 1.0]), np.array([1.0, 1.0]))  # the highest scores: one hit, one miss
     assert score.pr_auc() == pytest.approx(1 / 3 * (1 + 0.5) / 2 + 2 / 3 * (0.5 + 0.6) / 2)
