@@ -5,8 +5,9 @@ import datetime as dt
 import numpy as np
 import pytest
 
+from gradwise.functions.blocks import narrowed
 from gradwise.operators import timeseries as ts
-from gradwise.operators.many_models import BINS, Candidate, Score, bin_edges, fit_in_memory, fit_many, histograms, to_bins, with_siblings
+from gradwise.operators.many_models import BINS, Candidate, Score, bin_edges, descend, fit_in_memory, fit_many, histograms, step_down, to_bins, with_siblings
 from gradwise.plans import fraud, strategy
 
 
@@ -45,6 +46,22 @@ def test_models_of_one_pass_equal_single_models(spark, rows):
             assert seen[m][n].accuracy == pytest.approx(np.mean((p > 0.5) == (y[test] > 0)))
 
 
+def test_rows_take_the_same_way_by_columns_as_one_by_one():
+    rng = np.random.default_rng(3)
+    bins, node = rng.integers(0, BINS, (5, 4000)).astype(np.uint8), np.zeros(4000, np.int64)
+    levels = [(rng.integers(0, 5, 2**d), rng.integers(1, BINS + 1, 2**d), rng.random(2**d) < 0.5) for d in range(9)]
+    for depth, level in enumerate(levels, 1):
+        node = step_down(bins, node, level)
+        found = descend(bins, levels[:depth])
+        assert (found == node).all() and found.itemsize == (1 if depth < 9 else 2)
+
+
+def test_blocks_hold_numbers_in_few_bytes_but_exactly():
+    for x, size in (([0.0, 1.0], 1), ([200.0, 2000.0], 2), ([0.5, -3.0], 4), ([0.1], 8), ([1.0, float("nan")], 8)):
+        small = narrowed(np.array(x))
+        assert small.itemsize == size and np.array_equal(small.astype(float), x, equal_nan=True)
+
+
 def test_one_child_of_each_split_gives_both():
     rng = np.random.default_rng(2)
     bins, node, g, h = rng.integers(0, BINS, (3, 500)), rng.integers(0, 8, 500), rng.normal(size=500), rng.random(500)
