@@ -33,34 +33,36 @@ def sample_settings(trials: int, seed: int = 42) -> list[Candidate]:
 
 
 def _up_probability(settings: list[Candidate], rounds: int) -> Callable:
-    """Fits the training rows of one group and gives each test row its probability of a rise."""
+    """Fits the training rows of one group with each of its trials, which gives each test row a probability of a rise by trial."""
 
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("date")
-        role, trial = table.column("role").to_numpy(), table.column("trial")[0].as_py()
+        role, trials = table.column("role").to_numpy(), table.column("trials")[0].as_py()
         x = np.column_stack([table.column(c).to_numpy() for c in TRADING_FEATURES])
         train, test = role == "train", role == "test"
-        up = np.full(test.sum(), 0.5)
+        up = np.full((len(trials), test.sum()), 0.5)
         if train.any() and test.any():
             edges = bin_edges(x[train])
-            up = fit_in_memory(to_bins(x[train].T, edges), table.column("target").to_numpy()[train], to_bins(x[test].T, edges), settings[trial], rounds)
-        return table.filter(pa.array(test)).select(["symbol", "trial", "fold", "date", "ret"]).append_column("up", pa.array(up))
+            up = fit_in_memory(to_bins(x[train].T, edges), table.column("target").to_numpy()[train], to_bins(x[test].T, edges), [settings[t] for t in trials], rounds)
+        tested = table.filter(pa.array(test)).select(["symbol", "fold", "date", "ret"])
+        return pa.concat_tables([tested.append_column("trial", pa.array(np.full(len(tested), t, np.int32))).append_column("up", pa.array(p)) for t, p in zip(trials, up)])
 
     return run
 
 
 def _net_returns(rows: DataFrame, settings: list[Candidate], rounds: int, first_row: str) -> DataFrame:
-    """Test rows of every (symbol, trial, fold) with position, turnover and return after costs."""
-    group = ["symbol", "trial", "fold"]
-    rows = rows.select(*group, "date", "role", "ret", "target", *TRADING_FEATURES)
-    scored = rows.groupBy(*group).applyInArrow(_up_probability(settings, rounds), "symbol string, trial int, fold int, date date, ret double, up double")
-    return ts.with_net_returns(scored.withColumn("position", ts.position_size(F.col("up"))), by=group, first_row=first_row)
+    """Test rows of every (symbol, trial, fold) with position, turnover and return after costs; ``trials`` lists those of a row's symbol."""
+    rows = rows.select("symbol", "trials", "fold", "date", "role", "ret", "target", *TRADING_FEATURES)
+    # the rows are few for the work that they take, so by their size alone too few tasks would share it
+    rows = rows.repartition(8 * rows.sparkSession.sparkContext.defaultParallelism, "symbol", "fold")
+    scored = rows.groupBy("symbol", "fold").applyInArrow(_up_probability(settings, rounds), "symbol string, fold int, date date, ret double, trial int, up double")
+    return ts.with_net_returns(scored.withColumn("position", ts.position_size(F.col("up"))), by=["symbol", "trial", "fold"], first_row=first_row)
 
 
 def fold_sharpes(rows: DataFrame, settings: list[Candidate]) -> DataFrame:
     """Sharpe ratio of each (symbol, trial, fold) of purged walk-forward validation; the first test row is left out."""
     folds = splits.purged_walk_forward(rows, FOLDS, GAP).withColumn("fold", F.col("fold").cast("int"))
-    tried = folds.withColumn("trial", F.explode(F.sequence(F.lit(0), F.lit(len(settings) - 1))))
+    tried = folds.withColumn("trials", F.sequence(F.lit(0), F.lit(len(settings) - 1)))
     net = _net_returns(tried, settings, TUNING_ROUNDS, "drop")
     return net.groupBy("symbol", "trial", "fold").agg(ts.sharpe("net_ret").alias("sharpe"), F.count("*").alias("test_rows"))
 
@@ -84,7 +86,7 @@ def strategy_equity(spark: SparkSession, root: str, trials: int = 10) -> DataFra
     rows, settings = _split_rows(spark, root), sample_settings(trials)
     tried = fold_sharpes(rows.filter("role = 'train'").drop("role"), settings).groupBy("symbol", "trial").agg(F.avg("sharpe").alias("sharpe"))
     best = tried.groupBy("symbol").agg(F.max_by("trial", F.struct("sharpe", -F.col("trial"))).alias("trial"))
-    chosen = rows.join(best, "symbol", "left").withColumn("trial", F.coalesce("trial", F.lit(0))).withColumn("fold", F.lit(0))
+    chosen = rows.join(best, "symbol", "left").withColumn("trials", F.array(F.coalesce("trial", F.lit(0)))).withColumn("fold", F.lit(0))
     net = _net_returns(chosen, settings, FINAL_ROUNDS, "zero")
     return ts.with_equity_drawdown(net, "net_ret").select("symbol", "date", "ret", "position", "turnover", "net_ret", "equity", "drawdown", "max_drawdown")
 

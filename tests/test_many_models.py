@@ -40,12 +40,23 @@ def test_models_of_one_pass_equal_single_models(spark, rows):
     for m, c in enumerate(models[:2]):
         train, test = np.isin(part, c.train), np.isin(part, c.test)
         for n in (1, 12):  # the margins are written once in between
-            p = fit_in_memory(bins[train], y[train], bins[test], c, n)
+            p = fit_in_memory(bins[train], y[train], bins[test], [c], n)[0]
             loss = -np.mean(y[test] * np.log(p) + (1 - y[test]) * np.log(1 - p))
             assert seen[m][n].log_loss == pytest.approx(loss, abs=1e-9)
             assert seen[m][n].accuracy == pytest.approx(np.mean((p > 0.5) == (y[test] > 0)))
 
 
+def test_models_of_a_series_grow_together_as_they_would_alone(rows):
+    x, y, part = rows
+    bins = to_bins(x.T, bin_edges(np.nan_to_num(x, nan=0.0)))
+    train, test = part > 0, part == 0
+    models = [Candidate((), (), depth=2, eta=0.3), Candidate((), (), 4, 0.1, 0.7, 0.7, reg_lambda=5.0, seed=3), Candidate((), (), 3, subsample=0.5, min_child_weight=4.0, seed=8)]
+    together = fit_in_memory(bins[train], y[train], bins[test], models, 9)
+    alone = [fit_in_memory(bins[train], y[train], bins[test], [c], 9)[0] for c in models]
+    assert (together == np.stack(alone)).all()
+    assert len({p.tobytes() for p in together}) == 3
+
+
 def test_rows_take_the_same_way_by_columns_as_one_by_one():
     rng = np.random.default_rng(3)
     bins, node = rng.integers(0, BINS, (5, 4000)).astype(np.uint8), np.zeros(4000, np.int64)
