@@ -3,10 +3,10 @@ subsampled, monotone), the asymmetric-loss comparison and response curves."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gradwise.operators import boosting
+from gradwise.operators import boosting, explain
 from gradwise.operators.boosting import BoostParams
 from gradwise.plans.common import credit_rows
 from gradwise.sources.tables import latest_bureau, read_table
@@ -60,11 +60,11 @@ def monotone_rows(spark: SparkSession, root: str) -> DataFrame:
     return rows.join(bureau, "customer_id", "left")
 
 
-def monotone_model(spark: SparkSession, root: str, constrained: bool = True, rows: DataFrame | None = None):
+def monotone_model(spark: SparkSession, root: str, constrained: bool = True, rows: DataFrame | None = None, bins=None):
     rows = monotone_rows(spark, root) if rows is None else rows
     mono = boosting.monotone_by_name(MONOTONE_FEATURES) if constrained else {}
     params = BoostParams(objective="logistic", rounds=50, max_depth=3, eta=0.1, monotone=mono)
-    return rows, boosting.fit(rows, MONOTONE_FEATURES, "default_flag", params)
+    return rows, boosting.fit(rows, MONOTONE_FEATURES, "default_flag", params, bins=bins)
 
 
 def monotone_boosting(spark: SparkSession, root: str) -> DataFrame:
@@ -93,19 +93,14 @@ def asymmetric_regression_loss(spark: SparkSession, root: str, penalty: float =
 def response_curve(spark: SparkSession, root: str, points: int = 50, lo: float = 300.0, hi: float = 900.0) -> DataFrame:
     """Mean probability of the constrained and unconstrained monotone models with
     cibil_score set to each of 50 even grid values, and the count of rises."""
-    rows = monotone_rows(spark, root)
-    _, constrained = monotone_model(spark, root, True, rows)
-    _, free = monotone_model(spark, root, False, rows)
+    rows = monotone_rows(spark, root).persist()
+    bins = boosting.fit_bins(rows.where(F.col("default_flag").isNotNull()), MONOTONE_FEATURES, [])
+    models = [monotone_model(spark, root, constrained, rows, bins)[1] for constrained in (True, False)]
     grid = [lo + i * (hi - lo) / (points - 1) for i in range(points)]
-    # every customer once per grid value of the 50-value parameter list
-    swept = rows.drop("cibil_score").withColumn(
-        "value", F.explode(F.array(*[F.lit(float(v)) for v in grid]))).withColumn("cibil_score", F.col("value"))
-    scored = swept.select("value", constrained.link(constrained.margin()).alias("constrained"),
-                          free.link(free.margin()).alias("unconstrained"))
-    items = F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("p")) for m in ("constrained", "unconstrained")])
-    means = scored.select("value", F.explode(items).alias("s")).groupBy("s.model", "value").agg(
-        F.avg("s.p").alias("mean_probability"))
-    w = Window.partitionBy("model").orderBy("value")
-    rises = means.withColumn("__up", (F.col("mean_probability") > F.lag("mean_probability").over(w)).cast("int"))
-    out = rises.withColumn("breaks", F.sum(F.coalesce("__up", F.lit(0))).over(Window.partitionBy("model")).cast("int"))
-    return out.select("model", "value", "mean_probability", "breaks")
+    curves = explain.mean_along(rows, models, "cibil_score", grid)
+    rows.unpersist(blocking=False)
+    table = []
+    for name, means in zip(("constrained", "unconstrained"), curves):
+        breaks = sum(b > a for a, b in zip(means, means[1:]))
+        table += [(name, value, mean, breaks) for value, mean in zip(grid, means)]
+    return spark.createDataFrame(table, "model string, value double, mean_probability double, breaks int")
